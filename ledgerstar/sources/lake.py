@@ -23,6 +23,7 @@ from ledgerstar.sources.tables import read_if_exists
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("folder", T.StringType()),
+    T.StructField("tag", T.StringType()),
 ])
 
 
@@ -76,14 +77,27 @@ class VersionedTable:
     def commit_log(self) -> str:
         return f"{self.path}/_commits"
 
+    def _log(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.commit_log, COMMIT_SCHEMA)
+
     def current(self) -> tuple[int, str] | None:
         """(version, folder) of the newest committed version, or None before the first."""
-        log = read_if_exists(self.spark, self.commit_log, COMMIT_SCHEMA)
+        log = self._log()
         if log is None:
             return None
         row = log.orderBy(F.col("version").desc()).select("version", "folder").first()
         return (int(row["version"]), row["folder"]) if row else None
 
+    def tags(self) -> DataFrame | None:
+        """The commit log: one row per committed version with its folder and tag."""
+        return self._log()
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a committed version carries ``tag`` (for example a stream's epoch), so a
+        replayed step can tell that it was already applied."""
+        log = self._log()
+        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
+
     def read(self) -> DataFrame | None:
         """The newest committed version, else the base, else None (the table is missing)."""
         cur = self.current()
@@ -97,14 +111,71 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.read() is not None
 
-    def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number.
-        ``df`` may read the current version: it is never the folder being written."""
+    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+        """Write ``df`` as the next version and commit it (with an optional ``tag``); returns
+        the version number. ``df`` may read the current version: it is never the folder being
+        written."""
         cur = self.current()
         version = (cur[0] if cur else 0) + 1
         folder = f"v{version:010d}-{uuid.uuid4().hex}"
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
         out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([(version, folder)], COMMIT_SCHEMA)
+        (self.spark.createDataFrame([(version, folder, tag)], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.commit_log))
         return version
+
+
+EPOCH_SCHEMA = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("folder", T.StringType()),
+])
+
+
+class EpochTable:
+    """An append-only table whose appends are numbered (a stream's micro-batch ids).
+
+    Each append writes a new folder and then records (epoch, folder) in the table's commit
+    log. Appending an epoch that is already recorded does nothing, so a micro-batch replayed
+    after a restart is applied exactly once. Readers see only recorded folders; a folder left
+    by an attempt that stopped before recording is never read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    @property
+    def commit_log(self) -> str:
+        return f"{self.path}/_epochs"
+
+    def _log(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.commit_log, EPOCH_SCHEMA)
+
+    def has_epoch(self, epoch: int) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("epoch") == epoch).isEmpty()
+
+    def append(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> bool:
+        """Append ``df`` as ``epoch`` unless that epoch is recorded; returns whether it wrote."""
+        if self.has_epoch(epoch):
+            return False
+        folder = f"epoch-{epoch:012d}-{uuid.uuid4().hex}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{folder}")
+        (self.spark.createDataFrame([(epoch, folder)], EPOCH_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.commit_log))
+        return True
+
+    def read(self) -> DataFrame:
+        """All recorded appends (the first recorded folder of each epoch)."""
+        log = self._log()
+        empty = self.spark.createDataFrame([], self.schema)
+        if log is None:
+            return empty
+        firsts = log.groupBy("epoch").agg(F.min("folder").alias("folder"))
+        folders = [r["folder"] for r in firsts.orderBy("epoch").collect()]
+        if not folders:
+            return empty
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/{f}" for f in folders])
