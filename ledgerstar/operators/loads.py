@@ -67,7 +67,7 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: list[str] | str =
 
 
 def staged_upsert(changes: DataFrame, table: VersionedTable,
-                  keys: list[str] | str = FACT_KEY) -> int:
+                  keys: list[str] | str = FACT_KEY, tag: str | None = None) -> int:
     """Upsert through a staging table: write the change set to a new staging folder inside the
     table's folder, merge the stage into the current version (or take the stage as the table
     when it is missing), commit the result as a new version and remove the stage, also when
@@ -83,6 +83,22 @@ def staged_upsert(changes: DataFrame, table: VersionedTable,
             result = stage.select(*order)
         else:
             result = merge_upsert(current, stage, keys)
-        return table.replace(result)
+        return table.replace(result, tag=tag)
     finally:
         remove_own_path(spark, stage_path)
+
+
+def merge_latest(current: DataFrame, changes: DataFrame, keys: list[str] | str,
+                 order_col: str) -> DataFrame:
+    """Upsert that lets the newest delivery win: a change replaces the current row of its key
+    unless the current row comes from a later ``order_col`` (an older batch arriving late never
+    undoes a newer one). ``changes`` must hold each key at most once."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    changes = changes.select(*current.columns)
+    newer = changes.select(*keys, F.col(order_col).alias("_new"))
+    kept = current.join(newer, keys, "left").where(
+        F.col("_new").isNull() | (F.col(order_col) > F.col("_new"))).drop("_new")
+    older = current.select(*keys, F.col(order_col).alias("_old"))
+    applied = changes.join(older, keys, "left").where(
+        F.col("_old").isNull() | (F.col(order_col) >= F.col("_old"))).drop("_old")
+    return kept.unionByName(applied)

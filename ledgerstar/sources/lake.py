@@ -155,17 +155,20 @@ class EpochTable:
         return log is not None and not log.where(F.col("epoch") == epoch).isEmpty()
 
     def append(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> bool:
-        """Append ``df`` as ``epoch`` unless that epoch is recorded; returns whether it wrote."""
+        """Append ``df`` as ``epoch`` unless that epoch is recorded; returns whether it wrote.
+        An empty ``df`` records the epoch without writing a folder."""
         if self.has_epoch(epoch):
             return False
-        folder = f"epoch-{epoch:012d}-{uuid.uuid4().hex}"
-        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        folder = None
+        if not df.isEmpty():
+            folder = f"epoch={epoch:012d}-{uuid.uuid4().hex}"
+            writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(f"{self.path}/{folder}")
         (self.spark.createDataFrame([(epoch, folder)], EPOCH_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.commit_log))
-        return True
+        return folder is not None
 
     def read(self) -> DataFrame:
         """All recorded appends (the first recorded folder of each epoch)."""
@@ -173,9 +176,11 @@ class EpochTable:
         empty = self.spark.createDataFrame([], self.schema)
         if log is None:
             return empty
-        firsts = log.groupBy("epoch").agg(F.min("folder").alias("folder"))
+        firsts = log.where(F.col("folder").isNotNull()).groupBy("epoch").agg(
+            F.min("folder").alias("folder"))
         folders = [r["folder"] for r in firsts.orderBy("epoch").collect()]
         if not folders:
             return empty
-        return self.spark.read.schema(self.schema).parquet(
-            *[f"{self.path}/{f}" for f in folders])
+        return (self.spark.read.schema(self.schema).option("basePath", self.path)
+                .parquet(*[f"{self.path}/{f}" for f in folders])
+                .select(*self.schema.fieldNames()))
