@@ -32,12 +32,15 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_accounts_per_day(spark: SparkSession, root: str,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Per non-NULL date key, a HyperLogLog++ estimate of distinct accounts (relative standard
-    deviation ``rsd``). The sketches are merged map-side, so one shuffle of small buffers."""
+                                     lg_config_k: int = 14) -> DataFrame:
+    """Per non-NULL date key, an HLL sketch estimate of distinct accounts (relative standard
+    error about 1.04 / sqrt(2 ** lg_config_k), 0.8% by default). The sketch keeps small sets
+    as exact lists and is at most a few kilobytes, so the map-side partial sketches make one
+    small shuffle however many rows a day has."""
     fact = _fact(spark, root, ["date_key", "customer_key"])
+    sketch = F.hll_sketch_agg("customer_key", lg_config_k)
     return fact.where(F.col("date_key").isNotNull()).groupBy("date_key").agg(
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("accounts_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("accounts_estimate"))
 
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, root: str,

@@ -40,9 +40,10 @@ LATEST_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T
 
 def landing_lines_stream(spark: SparkSession, landing_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (file_name, line_no, line) over the landing files of ``landing_dir``."""
+    """A stream of (file_name, line_no, line) over the landing files under ``landing_dir``
+    (subfolders included, so a file delivered again into a subfolder is read again)."""
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("pathGlobFilter", LANDING_GLOB))
+              .option("pathGlobFilter", LANDING_GLOB).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(
