@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerstar.sources.layers import rebalance_on
 from ledgerstar.sources.tables import read_if_exists
 
 COMMIT_SCHEMA = T.StructType([
@@ -55,14 +56,16 @@ class AppendTable:
         return out
 
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path)
+            rebalance_on(df, *partition_by).write.mode("append").partitionBy(
+                *partition_by).parquet(self.path)
+        else:
+            df.write.mode("append").parquet(self.path)
 
     def replace_partitions(self, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df`` (a retry rewrites its own)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalance_on(df, *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path))
 
 
@@ -162,7 +165,10 @@ class EpochTable:
         folder = None
         if not df.isEmpty():
             folder = f"epoch={epoch:012d}-{uuid.uuid4().hex}"
-            writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+            out = df.select(*self.schema.fieldNames())
+            if partition_by:
+                out = rebalance_on(out, *partition_by)
+            writer = out.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(f"{self.path}/{folder}")

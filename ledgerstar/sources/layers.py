@@ -1,4 +1,10 @@
-"""Parquet layers of the lake: scans and the append, partition-replace and overwrite sinks."""
+"""Parquet layers of the lake: scans and the append, partition-replace and overwrite sinks.
+
+Partitioned writes first rebalance on the partition column into the session's shuffle
+partition count: each partition value's rows are gathered into one task (about one file per
+batch), the writes stay parallel, and adaptive execution splits a hot value across several
+tasks, rather than every task writing a small file into every partition.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +14,12 @@ from pyspark.sql import types as T
 from ledgerstar.schemas import BATCH_COLUMN
 
 
+def rebalance_on(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows grouped by ``cols`` for a partitioned write; see the module notes."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", n, *cols)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType,
                  columns: list[str] | None = None) -> DataFrame:
     """Read a stored layer with its declared schema, or only some of its columns (the scan's
@@ -20,7 +32,7 @@ def jsonl_batch_sink(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) ->
     """Write each batch as its own JSON Lines output, one folder per batch, NULL fields kept
     as explicit nulls."""
     (
-        df.repartition(batch_col)
+        rebalance_on(df, batch_col)
         .write.mode("append")
         .option("ignoreNullFields", False)
         .partitionBy(batch_col)
@@ -33,7 +45,7 @@ def bronze_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> bo
     False, when there are no rows. Stored batches are never rewritten."""
     if df.isEmpty():
         return False
-    df.repartition(batch_col).write.mode("append").partitionBy(batch_col).parquet(path)
+    rebalance_on(df, batch_col).write.mode("append").partitionBy(batch_col).parquet(path)
     return True
 
 
@@ -41,7 +53,7 @@ def silver_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> No
     """Add a run's cleaned rows to the Silver history, partitioned by batch. Only the batches
     present in ``df`` are replaced, so a retry of the same run leaves no second copy."""
     (
-        df.repartition(batch_col)
+        rebalance_on(df, batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
