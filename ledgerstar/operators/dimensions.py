@@ -51,8 +51,9 @@ def dimension(df: DataFrame, natural_key: list[str], key_col: str, key_expr: Col
               attributes: list[str] | None = None, pick_by: list[str] | None = None) -> DataFrame:
     """A hash-keyed dimension: one member per distinct natural key (NULL keys excluded), keyed
     by ``key_expr``. With ``attributes``, each member takes them from one row, the smallest by
-    ``pick_by`` then the attributes themselves, all from the same row. Members whose keys
-    collide keep one row per key. Planned as aggregations with map-side partial steps."""
+    ``pick_by`` then the attributes themselves, all from the same row. Members of a composite
+    key whose hashes collide keep one row per key. Planned as aggregations with map-side
+    partial steps."""
     attributes = attributes or []
     present = df
     for c in natural_key:
@@ -66,6 +67,9 @@ def dimension(df: DataFrame, natural_key: list[str], key_col: str, key_expr: Col
         members = present.select(*natural_key).distinct()
     keyed = members.withColumn(key_col, key_expr)
     cols = natural_key + attributes
+    if len(natural_key) == 1:
+        # One member per value already gives one per hash key.
+        return keyed.select(key_col, *cols)
     one_per_key = keyed.groupBy(key_col).agg(F.min(F.struct(*cols)).alias("_m"))
     return one_per_key.select(key_col, *[F.col(f"_m.{c}").alias(c) for c in cols])
 

@@ -138,15 +138,18 @@ def line_errors(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def json_scan_typed(spark: SparkSession, path: str, schema: T.StructType = LANDING_JSON_SCHEMA,
-                    corrupt_col: str | None = None) -> DataFrame:
+                    corrupt_col: str | None = None, recursive: bool = False) -> DataFrame:
     """Spark's JSON Lines reader with a declared schema, PERMISSIVE mode: missing or mistyped
-    fields are NULL, extra fields ignored, a broken line gives an all-NULL row. The key
-    'IP Address' becomes the column IPAddress."""
+    fields are NULL, extra fields ignored, a broken line gives an all-NULL row (its text kept
+    in ``corrupt_col`` when given). The key 'IP Address' becomes the column IPAddress. Unlike
+    parse_landing_lines, the reader takes a number in a text field as its text."""
     reader = spark.read.schema(
         schema if corrupt_col is None
         else T.StructType(schema.fields + [T.StructField(corrupt_col, T.StringType())])
     ).option("mode", "PERMISSIVE")
     if corrupt_col:
         reader = reader.option("columnNameOfCorruptRecord", corrupt_col)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     df = reader.json(path)
     return df.withColumnsRenamed({key: name for key, name, _ in LANDING_FIELDS if key != name})
