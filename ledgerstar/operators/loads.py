@@ -5,6 +5,7 @@ load_once       write when the target is missing or empty, else skip.
 atomic_replace  full refresh that readers see whole or not at all.
 merge_upsert    on a key: matches overwritten in every other column (even with NULL), new keys
                 inserted, nothing deleted.
+upsert_partitions  merge_upsert into a partitioned table, rewriting only touched partitions.
 staged_upsert   stage the change set, create the target from it when missing or merge it,
                 commit atomically, and drop the stage, also after a failure.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import new_keys
 from ledgerstar.schemas import FACT_KEY
-from ledgerstar.sources.lake import AppendTable, VersionedTable, remove_own_path
+from ledgerstar.sources.lake import AppendTable, PartitionedTable, VersionedTable, remove_own_path
 
 
 def insert_only(incoming: DataFrame, table: AppendTable, key: str) -> bool:
@@ -66,7 +67,37 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: list[str] | str =
     return untouched.unionByName(changes)
 
 
-def staged_upsert(changes: DataFrame, table: VersionedTable,
+def upsert_partitions(changes: DataFrame, table: PartitionedTable,
+                      keys: list[str] | str = FACT_KEY, tag: str | None = None) -> int:
+    """merge_upsert into a partitioned table, rewriting only the partitions that hold a changed
+    key or receive a change row; every other partition's files are kept as they are. Finding
+    the touched partitions reads only the key and partition columns. Returns the version."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cur = table.current()
+    if cur is None:
+        stored = table.read()
+        merged = changes.select(*table.schema.fieldNames()) if stored is None else merge_upsert(
+            stored, changes, keys)
+        return table.replace(merged, tag)
+    version, parts = cur
+    part = table.partition_col
+    changed = changes.select(*keys)
+    for k in keys:
+        changed = changed.where(F.col(k).isNotNull())
+    holders = table.read_parts(parts).select(*keys, part).join(
+        changed.distinct(), keys, "left_semi").select(part)
+    arriving = changes.select(table.partition_expr.alias(part))
+    touched = {r[0] for r in holders.union(arriving).distinct().collect()}
+    by_value = {table.value_of(p): p for p in parts}
+    keep = [p for v, p in by_value.items() if v not in touched]
+    rewrite = [p for v, p in by_value.items() if v in touched]
+    current = table.read_parts(rewrite).select(*table.schema.fieldNames())
+    written = table.write_version(merge_upsert(current, changes, keys), version + 1)
+    table.commit(version + 1, sorted(keep + written), tag)
+    return version + 1
+
+
+def staged_upsert(changes: DataFrame, table: VersionedTable | PartitionedTable,
                   keys: list[str] | str = FACT_KEY, tag: str | None = None) -> int:
     """Upsert through a staging table: write the change set to a new staging folder inside the
     table's folder, merge the stage into the current version (or take the stage as the table
@@ -77,6 +108,8 @@ def staged_upsert(changes: DataFrame, table: VersionedTable,
     try:
         changes.write.mode("errorifexists").parquet(stage_path)
         stage = spark.read.schema(changes.schema).parquet(stage_path)
+        if isinstance(table, PartitionedTable):
+            return upsert_partitions(stage, table, keys, tag)
         current = table.read()
         if current is None:
             order = table.schema.fieldNames() if table.schema else stage.columns

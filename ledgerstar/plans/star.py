@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import CALENDAR_END, CALENDAR_START
@@ -28,6 +28,7 @@ from ledgerstar.operators.loads import (
     load_once,
     merge_upsert,
     staged_upsert,
+    upsert_partitions,
 )
 from ledgerstar.schemas import (
     BATCH_COLUMN,
@@ -44,7 +45,7 @@ from ledgerstar.schemas import (
 )
 from ledgerstar.session import cut_lineage, new_workspace
 from ledgerstar.sources.json_lines import parse_landing_lines
-from ledgerstar.sources.lake import AppendTable, EpochTable, VersionedTable
+from ledgerstar.sources.lake import AppendTable, EpochTable, PartitionedTable, VersionedTable
 from ledgerstar.sources.layers import bronze_append as append_raw
 from ledgerstar.sources.tables import read_table, table_path
 
@@ -156,6 +157,17 @@ def gold_star_build(spark: SparkSession, root: str, workspace: str | None = None
 # ---------------------------------------------------------------- the published star
 
 
+def fact_month() -> Column:
+    """The fact's storage partition: the month of its date key (yyyyMM), NULL for no date."""
+    return F.floor(F.col("date_key") / 100).cast("int")
+
+
+def published_fact(spark: SparkSession, path: str, base: str | None = None) -> PartitionedTable:
+    """The published fact, stored by month of date key so an upsert rewrites only the months
+    that hold or receive changed transactions."""
+    return PartitionedTable(spark, path, FACT_SCHEMA, "month", fact_month(), base=base)
+
+
 @dataclass
 class Warehouse:
     """The published star: versioned tables that may start from stored tables."""
@@ -175,8 +187,10 @@ class Warehouse:
     def dimension(self, name: str) -> VersionedTable:
         return self._table(name, next(s for n, _, _, s in DIMENSIONS if n == name))
 
-    def fact(self) -> VersionedTable:
-        return self._table("fact_transactions", FACT_SCHEMA)
+    def fact(self) -> PartitionedTable:
+        return published_fact(self.spark, f"{self.root}/fact_transactions",
+                              table_path(self.stored, self.prefix + "fact_transactions")
+                              if self.stored else None)
 
 
 def publish_dimension(members: DataFrame, table: VersionedTable, key: str) -> bool:
@@ -273,7 +287,7 @@ def incremental_star(spark: SparkSession, root: str, workspace: str | None = Non
     return warehouse.fact().read()
 
 
-def replay_batches(bronze: DataFrame, fact: VersionedTable, commits: int = 4) -> int:
+def replay_batches(bronze: DataFrame, fact: PartitionedTable, commits: int = 4) -> int:
     """Apply raw batches to the fact in ascending batch order, committing after each of up to
     ``commits`` consecutive batch ranges. Within a range, an ID takes its row from the highest
     batch, which is what applying the range's batches one by one gives; ranges are committed
@@ -297,9 +311,7 @@ def replay_batches(bronze: DataFrame, fact: VersionedTable, commits: int = 4) ->
         rows = pending.where(F.col(BATCH_COLUMN).between(first, last)
                              & F.col(FACT_KEY).isNotNull())
         changes = dimensions.fact_transactions(silver_clean(rows))
-        current = fact.read()
-        merged = changes if current is None else merge_upsert(current, changes)
-        fact.replace(merged, tag=f"through-{last}")
+        upsert_partitions(changes, fact, FACT_KEY, tag=f"through-{last}")
         applied += 1
     return applied
 
@@ -308,7 +320,7 @@ def ordered_batch_replay(spark: SparkSession, root: str, workspace: str | None =
                          commits: int = 4) -> DataFrame:
     """Catch up the stored fact with every raw batch in ascending order; returns the fact."""
     ws = _workspace(spark, workspace, "ordered-replay")
-    fact = VersionedTable(spark, f"{ws}/fact_transactions", FACT_SCHEMA,
+    fact = published_fact(spark, f"{ws}/fact_transactions",
                           base=table_path(root, "wh_fact_transactions"))
     replay_batches(read_table(spark, root, "bronze_txn"), fact, commits)
     return fact.read()

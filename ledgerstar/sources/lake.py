@@ -190,3 +190,117 @@ class EpochTable:
         return (self.spark.read.schema(self.schema).option("basePath", self.path)
                 .parquet(*[f"{self.path}/{f}" for f in folders])
                 .select(*self.schema.fieldNames()))
+
+
+PARTITION_COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("parts", T.ArrayType(T.StringType())),
+])
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)
+                  if s.isDirectory() and not s.getPath().getName().startswith(("_", ".")))
+
+
+class PartitionedTable:
+    """A versioned table laid out in partitions, where an upsert rewrites only the partitions it
+    touches (copy-on-write per partition).
+
+    Each commit records a manifest: the folder holding each partition's current files. An upsert
+    reads only the key and partition columns to find the partitions that hold a changed key,
+    rewrites those partitions into a new version folder, and reuses every other partition's
+    folder as it is. A change that moves a row to another partition (a corrected date) is
+    found through its key, so the old copy is removed too. Like VersionedTable, a failed write
+    leaves no commit and readers keep the previous manifest; a stored ``base`` table is adopted
+    as the starting contents and rewritten into partitions on the first upsert. The upsert
+    itself is ledgerstar.operators.loads.upsert_partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
+                 partition_expr, base: str | None = None,
+                 partition_type: T.DataType = T.IntegerType()):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.partition_col, self.partition_expr, self.base = partition_col, partition_expr, base
+        self.partition_type = partition_type
+
+    @property
+    def commit_log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.commit_log, PARTITION_COMMIT_SCHEMA)
+
+    def tags(self) -> DataFrame | None:
+        return self._log()
+
+    def has_tag(self, tag: str) -> bool:
+        log = self._log()
+        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
+
+    def current(self) -> tuple[int, list[str]] | None:
+        """(version, manifest of partition folders) of the newest commit, or None."""
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).first()
+        return (int(row["version"]), list(row["parts"])) if row else None
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """Rows of the given partition folders, with the partition column."""
+        schema = T.StructType(self.schema.fields + [
+            T.StructField(self.partition_col, self.partition_type),
+            T.StructField("version", T.StringType()),
+        ])
+        if not parts:
+            return self.spark.createDataFrame([], schema).drop("version")
+        return (self.spark.read.schema(schema).option("basePath", self.path)
+                .parquet(*[f"{self.path}/{p}" for p in parts]).drop("version"))
+
+    def read(self) -> DataFrame | None:
+        """The current contents, else the base, else None (the table is missing)."""
+        cur = self.current()
+        if cur is not None:
+            return self.read_parts(cur[1]).select(*self.schema.fieldNames())
+        if self.base:
+            return read_if_exists(self.spark, self.base, self.schema)
+        return None
+
+    def exists(self) -> bool:
+        return self.read() is not None
+
+    def commit(self, version: int, parts: list[str], tag: str | None) -> None:
+        """Record a manifest as the newest version."""
+        (self.spark.createDataFrame([(version, tag, parts)], PARTITION_COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.commit_log))
+
+    def write_version(self, df: DataFrame, version: int) -> list[str]:
+        """Write ``df`` partitioned into a new version folder; returns its partition folders."""
+        folder = f"version={version:010d}-{uuid.uuid4().hex}"
+        out = df.withColumn(self.partition_col, self.partition_expr)
+        (rebalance_on(out, self.partition_col).select(*self.schema.fieldNames(), self.partition_col)
+         .write.mode("errorifexists").partitionBy(self.partition_col)
+         .parquet(f"{self.path}/{folder}"))
+        return [f"{folder}/{d}" for d in _list_dirs(self.spark, f"{self.path}/{folder}")]
+
+    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+        """Replace the whole contents with ``df`` as one new version."""
+        cur = self.current()
+        version = (cur[0] if cur else 0) + 1
+        parts = self.write_version(df, version)
+        self.commit(version, parts, tag)
+        return version
+
+    def value_of(self, part: str) -> int | None:
+        """The partition value a manifest entry holds."""
+        raw = part.rsplit("=", 1)[1]
+        if raw == "__HIVE_DEFAULT_PARTITION__":
+            return None
+        return int(raw) if isinstance(self.partition_type, (T.IntegerType, T.LongType)) else raw

@@ -2,7 +2,7 @@ import pytest
 
 from ledgerstar.plans import star
 from ledgerstar.schemas import BRONZE_SCHEMA, FACT_SCHEMA, LEDGER_SCHEMA
-from ledgerstar.sources.lake import AppendTable, EpochTable, VersionedTable
+from ledgerstar.sources.lake import AppendTable, EpochTable, PartitionedTable
 from tests.rows import bronze, broken
 
 
@@ -84,23 +84,23 @@ def test_ordered_replay_resumes_after_a_stop(spark, tmp_path, monkeypatch):
                                     (None, "c", "t", 1, "l", "j", 9.0, 1, 1.0, 1)], FACT_SCHEMA)
     base = str(tmp_path / "stored")
     stored.write.parquet(base)
-    clean = VersionedTable(spark, str(tmp_path / "clean"), FACT_SCHEMA, base=base)
+    clean = star.published_fact(spark, str(tmp_path / "clean"), base=base)
     assert star.replay_batches(raw, clean, commits=4) == 4
 
-    resumed = VersionedTable(spark, str(tmp_path / "resumed"), FACT_SCHEMA, base=base)
-    real_replace = VersionedTable.replace
+    resumed = star.published_fact(spark, str(tmp_path / "resumed"), base=base)
+    real_commit = PartitionedTable.commit
     calls = {"n": 0}
 
-    def stop_on_third(self, df, tag=None):
+    def stop_on_third(self, version, parts, tag):
         calls["n"] += 1
         if calls["n"] == 3:
             raise RuntimeError("stopped between batches")
-        return real_replace(self, df, tag)
+        return real_commit(self, version, parts, tag)
 
-    monkeypatch.setattr(VersionedTable, "replace", stop_on_third)
+    monkeypatch.setattr(PartitionedTable, "commit", stop_on_third)
     with pytest.raises(RuntimeError):
         star.replay_batches(raw, resumed, commits=4)
-    monkeypatch.setattr(VersionedTable, "replace", real_replace)
+    monkeypatch.setattr(PartitionedTable, "commit", real_commit)
     assert star.replay_batches(raw, resumed, commits=4) == 2
     assert sorted(map(tuple, resumed.read().collect()), key=str) == sorted(
         map(tuple, clean.read().collect()), key=str)

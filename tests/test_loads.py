@@ -115,3 +115,23 @@ def test_epoch_table_applies_each_epoch_once(spark, workspace):
     assert not table.append(spark.range(0), 1)
     assert table.append(spark.range(2), 2)
     assert table.read().count() == 5
+
+
+def test_partitioned_upsert_rewrites_only_touched_months(spark, workspace):
+    from ledgerstar.operators.loads import upsert_partitions
+    from ledgerstar.plans.star import published_fact
+
+    table = published_fact(spark, f"{workspace}/fact")
+    upsert_partitions(fact(spark, fact_row("T1", 1.0, 20240105), fact_row("T2", 2.0, 20240210),
+                           fact_row("T3", 3.0, 20240315), fact_row(None, 4.0, None)), table)
+    _, before = table.current()
+    # T2 is corrected and moves from February to March; January is not touched.
+    upsert_partitions(fact(spark, fact_row("T2", 5.0, 20240301)), table)
+    _, after = table.current()
+    january = [p for p in before if p.endswith("month=202401")]
+    assert january and january[0] in after
+    assert not [p for p in after if p.endswith("month=202402")]
+    rows = sorted((r["TransactionID"] or "", r["date_key"], r["TransactionAmount"])
+                  for r in table.read().collect())
+    assert rows == [("", None, 4.0), ("T1", 20240105, 1.0), ("T2", 20240301, 5.0),
+                    ("T3", 20240315, 3.0)]
