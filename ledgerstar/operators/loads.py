@@ -68,15 +68,18 @@ def merge_upsert(target: DataFrame, changes: DataFrame, keys: list[str] | str =
 
 
 def upsert_partitions(changes: DataFrame, table: PartitionedTable,
-                      keys: list[str] | str = FACT_KEY, tag: str | None = None) -> int:
-    """merge_upsert into a partitioned table, rewriting only the partitions that hold a changed
-    key or receive a change row; every other partition's files are kept as they are. Finding
-    the touched partitions reads only the key and partition columns. Returns the version."""
+                      keys: list[str] | str = FACT_KEY, tag: str | None = None,
+                      merge=None) -> int:
+    """Merge a change set into a partitioned table, rewriting only the partitions that hold a
+    changed key or receive a change row; every other partition's files are kept as they are.
+    Finding the touched partitions reads only the key and partition columns. ``merge`` is
+    ``merge(current, changes, keys)`` (merge_upsert by default). Returns the version."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    merge = merge or merge_upsert
     cur = table.current()
     if cur is None:
         stored = table.read()
-        merged = changes.select(*table.schema.fieldNames()) if stored is None else merge_upsert(
+        merged = changes.select(*table.schema.fieldNames()) if stored is None else merge(
             stored, changes, keys)
         return table.replace(merged, tag)
     version, parts = cur
@@ -92,7 +95,7 @@ def upsert_partitions(changes: DataFrame, table: PartitionedTable,
     keep = [p for v, p in by_value.items() if v not in touched]
     rewrite = [p for v, p in by_value.items() if v in touched]
     current = table.read_parts(rewrite).select(*table.schema.fieldNames())
-    written = table.write_version(merge_upsert(current, changes, keys), version + 1)
+    written = table.write_version(merge(current, changes, keys), version + 1)
     table.commit(version + 1, sorted(keep + written), tag)
     return version + 1
 

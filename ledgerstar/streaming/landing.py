@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from ledgerstar.operators import dimensions
 from ledgerstar.operators.cleaning import silver_clean
-from ledgerstar.operators.loads import merge_latest, staged_upsert
-from ledgerstar.plans.star import DIMENSIONS, Warehouse, publish_dimension
+from ledgerstar.operators.loads import merge_latest, staged_upsert, upsert_partitions
+from ledgerstar.plans.star import DIMENSIONS, Warehouse, fact_month, publish_dimension
 from ledgerstar.schemas import BATCH_COLUMN, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA
 from ledgerstar.session import cut_lineage
 from ledgerstar.sources.json_lines import parse_landing_lines, split_by_quality
-from ledgerstar.sources.lake import EpochTable, VersionedTable
+from ledgerstar.sources.lake import EpochTable, PartitionedTable
 
 LANDING_GLOB = "bank_batch_*.json"
 
@@ -38,6 +38,15 @@ QUARANTINE_SCHEMA = T.StructType([
 LATEST_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
+def latest_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The latest-delivery state, stored by month of date key like the published fact."""
+    return PartitionedTable(spark, path, LATEST_SCHEMA, "month", fact_month())
+
+
+def _newest_wins(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    return merge_latest(current, changes, keys, BATCH_COLUMN)
+
+
 def landing_lines_stream(spark: SparkSession, landing_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of (file_name, line_no, line) over the landing files under ``landing_dir``
@@ -94,21 +103,20 @@ def _latest_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return rejects, silver, with_batch
 
 
-def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: VersionedTable,
+def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: PartitionedTable,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep ``latest``, one row per TransactionID from its highest batch, current from the
     landing stream. A corrected re-send replaces the earlier delivery, moving its amount and
-    its day. Each micro-batch commits one version tagged with its id, so a replay is skipped."""
+    its day; an older batch arriving late never undoes a newer one. Each micro-batch rewrites
+    only the months it touches and commits one version tagged with its id, so a replay is
+    skipped."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
         if latest.has_tag(tag):
             return
         _, _, changes = _latest_changes(batch)
-        current = latest.read()
-        merged = changes if current is None else merge_latest(current, changes, FACT_KEY,
-                                                              BATCH_COLUMN)
-        latest.replace(merged, tag=tag)
+        upsert_partitions(changes, latest, [FACT_KEY], tag=tag, merge=_newest_wins)
 
     _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 

@@ -1,11 +1,11 @@
 import pytest
 
 from ledgerstar.schemas import BRONZE_SCHEMA
-from ledgerstar.sources.lake import EpochTable, VersionedTable
+from ledgerstar.sources.lake import EpochTable
 from ledgerstar.streaming.landing import (
-    LATEST_SCHEMA,
     QUARANTINE_SCHEMA,
     daily_totals_of,
+    latest_table,
     stream_daily_totals,
     stream_to_bronze,
 )
@@ -49,7 +49,7 @@ def test_stream_reads_each_file_once_across_restarts(spark, tmp_path, landing):
 
 def test_resend_moves_amount_and_day(spark, tmp_path, landing):
     folder, arrive = landing
-    latest = VersionedTable(spark, f"{tmp_path}/latest", LATEST_SCHEMA)
+    latest = latest_table(spark, f"{tmp_path}/latest")
     checkpoint = f"{tmp_path}/checkpoint"
     arrive(1, record("T1", 1.0, "1/2/2024 10:00"), record("T2", 2.0, "1/2/2024 10:00"))
     stream_daily_totals(spark, folder, latest, checkpoint)
