@@ -101,9 +101,10 @@ def dim_junk(silver: DataFrame) -> DataFrame:
                      composite_key("Channel", "MerchantID"))
 
 
-def fact_transactions(silver: DataFrame) -> DataFrame:
-    """One row per cleaned transaction: its ID, five foreign keys and four measures. The date
-    key keeps the day, not the time, and is kept even outside the calendar."""
+def fact_transactions(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per cleaned transaction: its ID, five foreign keys and four measures (then any
+    ``keep`` columns of Silver). The date key keeps the day, not the time, and is kept even
+    outside the calendar."""
     return silver.select(
         "TransactionID",
         surrogate_key("AccountID").alias("customer_key"),
@@ -115,4 +116,5 @@ def fact_transactions(silver: DataFrame) -> DataFrame:
         "TransactionDuration",
         "AccountBalance",
         "LoginAttempts",
-    ).select(*FACT_COLUMNS)
+        *keep,
+    ).select(*FACT_COLUMNS, *keep)

@@ -102,11 +102,12 @@ def quarantine_flag(analysed: DataFrame) -> Column:
     return ~F.col("_blank") & (~F.col("_object") | F.col("_type_mismatch"))
 
 
-def split_by_quality(lines: DataFrame, line_col: str = "line",
-                     file_col: str = "file_name") -> tuple[DataFrame, DataFrame]:
+def split_by_quality(lines: DataFrame, line_col: str = "line", file_col: str = "file_name",
+                     analysed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """One read, two outputs: (typed raw rows of every non-blank line, quarantined lines kept
-    verbatim with their file, batch number and line number)."""
-    analysed = analyse_lines(lines, line_col)
+    verbatim with their file, batch number and line number). Pass ``analysed`` (the persisted
+    result of analyse_lines) to parse each line only once for both outputs."""
+    analysed = analysed if analysed is not None else analyse_lines(lines, line_col)
     non_blank = analysed.filter(~F.col("_blank"))
     batch = batch_no_from_path(F.col(file_col)).alias(BATCH_COLUMN)
     raw = non_blank.select(*RAW_COLUMNS, batch)

@@ -21,8 +21,7 @@ from ledgerstar.operators.cleaning import silver_clean
 from ledgerstar.operators.loads import merge_latest, staged_upsert, upsert_partitions
 from ledgerstar.plans.star import DIMENSIONS, Warehouse, fact_month, publish_dimension
 from ledgerstar.schemas import BATCH_COLUMN, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA
-from ledgerstar.session import cut_lineage
-from ledgerstar.sources.json_lines import parse_landing_lines, split_by_quality
+from ledgerstar.sources.json_lines import analyse_lines, parse_landing_lines, split_by_quality
 from ledgerstar.sources.lake import EpochTable, PartitionedTable
 
 LANDING_GLOB = "bank_batch_*.json"
@@ -83,24 +82,26 @@ def stream_to_bronze(spark: SparkSession, landing_dir: str, bronze: EpochTable,
     micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        raw, bad = split_by_quality(batch)
+        analysed = analyse_lines(batch).persist()
+        raw, bad = split_by_quality(batch, analysed=analysed)
         bronze.append(raw, epoch, partition_by=[BATCH_COLUMN])
         if quarantine is not None:
             quarantine.append(bad, epoch)
-        batch.unpersist()
+        analysed.unpersist()
 
     _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 
 
-def _latest_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rows rejected for a missing ID, cleaned Silver rows, their fact rows with batch)."""
-    raw = parse_landing_lines(batch)
+def _latest_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(parsed rows, rows rejected for a missing ID, cleaned Silver rows, their fact rows with
+    batch); the caller unpersists the parsed rows and Silver when done.
+    The parsed rows and Silver are persisted for the micro-batch, which reads them several
+    times; a lost executor recomputes them from the micro-batch's own files."""
+    raw = parse_landing_lines(batch).persist()
     rejects = raw.where(F.col(FACT_KEY).isNull())
-    silver = cut_lineage(silver_clean(raw.where(F.col(FACT_KEY).isNotNull())))
-    fact = dimensions.fact_transactions(silver)
-    with_batch = fact.join(silver.select(FACT_KEY, BATCH_COLUMN), FACT_KEY)
-    return rejects, silver, with_batch
+    silver = silver_clean(raw.where(F.col(FACT_KEY).isNotNull())).persist()
+    fact = dimensions.fact_transactions(silver, keep=(BATCH_COLUMN,))
+    return raw, rejects, silver, fact
 
 
 def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: PartitionedTable,
@@ -115,8 +116,10 @@ def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: Partition
         tag = f"epoch-{epoch}"
         if latest.has_tag(tag):
             return
-        _, _, changes = _latest_changes(batch)
+        raw, _, silver, changes = _latest_changes(batch)
         upsert_partitions(changes, latest, [FACT_KEY], tag=tag, merge=_newest_wins)
+        silver.unpersist()
+        raw.unpersist()
 
     _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 
@@ -140,12 +143,12 @@ def stream_incremental_star(spark: SparkSession, landing_dir: str, warehouse: Wa
         fact_table = warehouse.fact()
         if fact_table.has_tag(tag):
             return
-        batch = batch.persist()
-        rejects, silver, changes = _latest_changes(batch)
+        raw, rejects, silver, changes = _latest_changes(batch)
         quarantine.append(rejects, epoch)
         for name, builder, key, _ in DIMENSIONS:
             publish_dimension(builder(silver), warehouse.dimension(name), key)
         staged_upsert(changes.select(*FACT_COLUMNS), fact_table, FACT_KEY, tag=tag)
-        batch.unpersist()
+        silver.unpersist()
+        raw.unpersist()
 
     _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
