@@ -42,30 +42,41 @@ def _spark_type_name(dtype: T.DataType) -> str:
 
 def analyse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add, per line: ``_blank``, ``_object`` (one JSON object), the 18 typed fields, and the
-    flags ``_type_mismatch``, ``_missing_field`` and ``_extra_field``."""
+    flags ``_type_mismatch``, ``_missing_field`` and ``_extra_field``.
+
+    Built as staged projections (the parsed value; then each field's value and JSON type; then
+    the typed fields and flags) so every extraction is computed once and the plan stays small.
+    """
     line = F.col(line_col)
-    v = F.try_parse_json(line)
-    with_v = lines.withColumn("_v", v).withColumn("_blank", is_blank(line))
-    obj = F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    with_v = with_v.withColumn("_object", obj)
+    parsed = lines.withColumns({
+        "_v": F.try_parse_json(line),
+        "_blank": is_blank(line),
+        "_keys": F.json_object_keys(line),
+    })
+    parsed = parsed.withColumn(
+        "_object", F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)))
+
+    fields = {}
+    for i, (key, _, _) in enumerate(LANDING_FIELDS):
+        fields[f"_x{i}"] = F.when(F.col("_object"), F.variant_get(F.col("_v"), _path(key),
+                                                                  "variant"))
+    extracted = parsed.withColumns(fields)
+    types = {f"_t{i}": _json_type(F.col(f"_x{i}")) for i in range(len(LANDING_FIELDS))}
+    extracted = extracted.withColumns(types)
 
     typed, mismatches, missing = {}, [], []
-    for key, name, dtype in LANDING_FIELDS:
-        value = F.variant_get(F.col("_v"), _path(key), "variant")
-        json_type = _json_type(value)
+    for i, (_, name, dtype) in enumerate(LANDING_FIELDS):
+        value, json_type = F.col(f"_x{i}"), F.col(f"_t{i}")
         present = value.isNotNull()
-        non_null = present & ~F.is_variant_null(value)
         fits = _fits(json_type, dtype)
-        typed[name] = F.when(
-            F.col("_object") & non_null & fits,
-            F.try_variant_get(F.col("_v"), _path(key), _spark_type_name(dtype)),
-        ).cast(dtype)
-        mismatches.append(F.col("_object") & non_null & ~fits)
+        usable = present & (json_type != "VOID")
+        typed[name] = F.when(usable & fits,
+                             F.try_variant_get(value, "$", _spark_type_name(dtype))).cast(dtype)
+        mismatches.append(usable & ~fits)
         missing.append(F.col("_object") & ~present)
 
     schema_keys = F.array(*[F.lit(key) for key, _, _ in LANDING_FIELDS])
-    keys = F.json_object_keys(line)
-    extra = F.col("_object") & (F.size(F.array_except(keys, schema_keys)) > 0)
+    extra = F.col("_object") & (F.size(F.array_except(F.col("_keys"), schema_keys)) > 0)
 
     def any_of(flags: list[Column]) -> Column:
         out = flags[0]
@@ -73,14 +84,15 @@ def analyse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             out = out | f
         return F.coalesce(out, F.lit(False))
 
-    return with_v.withColumns(
+    helpers = [f"_x{i}" for i in range(len(LANDING_FIELDS))] + list(types)
+    return extracted.withColumns(
         {
             **typed,
             "_type_mismatch": any_of(mismatches),
             "_missing_field": any_of(missing),
             "_extra_field": F.coalesce(extra, F.lit(False)),
         }
-    )
+    ).drop(*helpers, "_keys")
 
 
 def parse_landing_lines(lines: DataFrame, line_col: str = "line", file_col: str = "file_name",
