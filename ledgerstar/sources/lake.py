@@ -28,6 +28,19 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _one_row(spark: SparkSession, values: dict, schema: T.StructType) -> DataFrame:
+    """A one-row DataFrame of literals, built in the JVM (no Python rows to ship)."""
+    cols = []
+    for field in schema.fields:
+        value = values[field.name]
+        if isinstance(field.dataType, T.ArrayType):
+            lit = F.array(*[F.lit(v) for v in value]) if value else F.array()
+        else:
+            lit = F.lit(value)
+        cols.append(lit.cast(field.dataType).alias(field.name))
+    return spark.range(1).select(*cols)
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging table); never call it on a path
     that came from elsewhere."""
@@ -123,8 +136,8 @@ class VersionedTable:
         folder = f"v{version:010d}-{uuid.uuid4().hex}"
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
         out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([(version, folder, tag)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commit_log))
+        (_one_row(self.spark, {"version": version, "folder": folder, "tag": tag}, COMMIT_SCHEMA)
+         .write.mode("append").parquet(self.commit_log))
         return version
 
 
@@ -172,8 +185,8 @@ class EpochTable:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([(epoch, folder)], EPOCH_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commit_log))
+        (_one_row(self.spark, {"epoch": epoch, "folder": folder}, EPOCH_SCHEMA)
+         .write.mode("append").parquet(self.commit_log))
         return folder is not None
 
     def read(self) -> DataFrame:
@@ -278,8 +291,8 @@ class PartitionedTable:
 
     def commit(self, version: int, parts: list[str], tag: str | None) -> None:
         """Record a manifest as the newest version."""
-        (self.spark.createDataFrame([(version, tag, parts)], PARTITION_COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commit_log))
+        (_one_row(self.spark, {"version": version, "tag": tag, "parts": parts},
+                  PARTITION_COMMIT_SCHEMA).write.mode("append").parquet(self.commit_log))
 
     def write_version(self, df: DataFrame, version: int) -> list[str]:
         """Write ``df`` partitioned into a new version folder; returns its partition folders."""
