@@ -36,3 +36,17 @@ def test_small_dimensions_are_broadcast(spark, data_dir):
     text = plan(published.weekday_channel_type_totals(spark, f"{data_dir}/sf0.001"))
     assert text.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("fn", [raw_layer.silver_clean, raw_layer.dim_customer,
+                                published.account_activity_summary, published.daily_totals,
+                                published.top_accounts_share])
+def test_groups_are_reduced_before_the_shuffle(spark, data_dir, fn):
+    """A hot key (one account with a third of all rows, or the NULL-ID group) is combined
+    map-side: every hash exchange sits above a partial aggregate."""
+    text = plan(fn(spark, f"{data_dir}/sf0.001"))
+    assert "partial_" in text
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "partial_" in lines[i + 1] or "partial_" in lines[i + 2], line
