@@ -73,14 +73,20 @@ def ingest_landing(lines: DataFrame, raw: AppendTable) -> bool:
     return append_raw(parse_landing_lines(lines), raw.path)
 
 
-def clean_to_silver(bronze: DataFrame, silver: AppendTable) -> dict[str, int]:
+def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The Silver history, partitioned by batch_no."""
+    return PartitionedTable(spark, path, SILVER_SCHEMA, BATCH_COLUMN, F.col(BATCH_COLUMN),
+                            partition_type=SILVER_SCHEMA[BATCH_COLUMN].dataType)
+
+
+def clean_to_silver(bronze: DataFrame, silver: PartitionedTable) -> dict[str, int]:
     """Clean raw rows into the Silver history, partitioned by batch; a rerun replaces the
-    batches it wrote. Returns the rows before and after deduplication, observed during the
-    write itself rather than by extra counting jobs."""
+    batches it wrote (in the manifest; no file is deleted). Returns the rows before and after
+    deduplication, observed during the write itself rather than by extra counting jobs."""
     before, after = Observation("raw_rows"), Observation("silver_rows")
     counted = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = silver_clean(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    silver.replace_partitions(cleaned, [BATCH_COLUMN])
+    silver.replace_partitions(cleaned)
     return {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
 
 
@@ -105,7 +111,7 @@ def bronze_append(spark: SparkSession, root: str, workspace: str | None = None)
 def bronze_to_silver(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Clean every raw row into the Silver history (partitioned by batch) and return it."""
     ws = _workspace(spark, workspace, "bronze-to-silver")
-    silver = AppendTable(spark, f"{ws}/silver", SILVER_SCHEMA)
+    silver = silver_table(spark, f"{ws}/silver")
     clean_to_silver(read_table(spark, root, "bronze_txn"), silver)
     return silver.read()
 
@@ -149,7 +155,7 @@ def gold_star_build(spark: SparkSession, root: str, workspace: str | None = None
     """Raw rows -> Silver (written once) -> calendar, four dimensions and the fact in the lake.
     Returns the fact."""
     ws = _workspace(spark, workspace, "gold-star")
-    silver = AppendTable(spark, f"{ws}/silver", SILVER_SCHEMA)
+    silver = silver_table(spark, f"{ws}/silver")
     clean_to_silver(read_table(spark, root, "bronze_txn"), silver)
     return build_gold(silver.read(), Lake(spark, f"{ws}/gold"))
 
@@ -226,7 +232,7 @@ def publish_star(spark: SparkSession, root: str, workspace: str | None = None) -
     """Build the star from the raw rows in the lake, publish it to a warehouse that starts as
     the stored wh_ tables, and return the published fact."""
     ws = _workspace(spark, workspace, "publish-star")
-    silver_t = AppendTable(spark, f"{ws}/silver", SILVER_SCHEMA)
+    silver_t = silver_table(spark, f"{ws}/silver")
     clean_to_silver(read_table(spark, root, "bronze_txn"), silver_t)
     lake = Lake(spark, f"{ws}/gold")
     fact = build_gold(silver_t.read(), lake)

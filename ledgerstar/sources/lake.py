@@ -1,6 +1,8 @@
 """Lake tables with replay-safe writes on plain Parquet.
 
 AppendTable   an insert-only table: new rows are added as new files, stored files never change.
+PartitionedTable a versioned table kept as partitions listed in a manifest per commit, so a
+               change rewrites only some partitions (see below).
 VersionedTable a table that readers always see whole: every replace writes a new, immutable
                version folder and then appends one row to the table's commit log; readers take
                the newest committed version. A failed write leaves no commit, so readers keep
@@ -51,7 +53,8 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 class AppendTable:
-    """An insert-only Parquet table at ``path``, optionally on top of a read-only ``base``."""
+    """An insert-only Parquet table at ``path``, optionally on top of a read-only ``base``.
+    Stored files are never rewritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
                  base: str | None = None):
@@ -75,12 +78,6 @@ class AppendTable:
         else:
             df.write.mode("append").parquet(self.path)
 
-    def replace_partitions(self, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` (a retry rewrites its own)."""
-        (rebalance_on(df, *partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path))
-
 
 class VersionedTable:
     """A Parquet table replaced atomically by writing versions; see the module notes."""
@@ -266,12 +263,17 @@ class PartitionedTable:
         row = log.orderBy(F.col("version").desc()).first()
         return (int(row["version"]), list(row["parts"])) if row else None
 
+    @property
+    def _stored_columns(self) -> list[str]:
+        names = self.schema.fieldNames()
+        return names if self.partition_col in names else names + [self.partition_col]
+
     def read_parts(self, parts: list[str]) -> DataFrame:
         """Rows of the given partition folders, with the partition column."""
-        schema = T.StructType(self.schema.fields + [
-            T.StructField(self.partition_col, self.partition_type),
-            T.StructField("version", T.StringType()),
-        ])
+        extra = [] if self.partition_col in self.schema.fieldNames() else [
+            T.StructField(self.partition_col, self.partition_type)]
+        schema = T.StructType(self.schema.fields + extra + [
+            T.StructField("version", T.StringType())])
         if not parts:
             return self.spark.createDataFrame([], schema).drop("version")
         return (self.spark.read.schema(schema).option("basePath", self.path)
@@ -298,7 +300,7 @@ class PartitionedTable:
         """Write ``df`` partitioned into a new version folder; returns its partition folders."""
         folder = f"version={version:010d}-{uuid.uuid4().hex}"
         out = df.withColumn(self.partition_col, self.partition_expr)
-        (rebalance_on(out, self.partition_col).select(*self.schema.fieldNames(), self.partition_col)
+        (rebalance_on(out, self.partition_col).select(*self._stored_columns)
          .write.mode("errorifexists").partitionBy(self.partition_col)
          .parquet(f"{self.path}/{folder}"))
         return [f"{folder}/{d}" for d in _list_dirs(self.spark, f"{self.path}/{folder}")]
@@ -311,6 +313,23 @@ class PartitionedTable:
         self.commit(version, parts, tag)
         return version
 
+    def replace_partitions(self, df: DataFrame, tag: str | None = None) -> int:
+        """Replace the partitions present in ``df`` and keep all others: a rerun of the same
+        input commits the same contents again instead of adding a second copy. Nothing is
+        deleted; the replaced folders simply leave the manifest."""
+        cur = self.current()
+        version, parts = (cur[0], cur[1]) if cur else (0, [])
+        if cur is None and self.base:
+            stored = self.read()
+            if stored is not None:
+                parts = self.write_version(stored, version + 1)
+                version += 1
+        written = self.write_version(df, version + 1)
+        fresh = {self.value_of(p) for p in written}
+        kept = [p for p in parts if self.value_of(p) not in fresh]
+        self.commit(version + 1, sorted(kept + written), tag)
+        return version + 1
+
     def value_of(self, part: str) -> int | None:
         """The partition value a manifest entry holds."""
         raw = part.rsplit("=", 1)[1]

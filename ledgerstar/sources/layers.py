@@ -1,4 +1,5 @@
-"""Parquet layers of the lake: scans and the append, partition-replace and overwrite sinks.
+"""Parquet layers of the lake: scans and the append-only sinks. Replacing contents goes through
+the versioned tables of ledgerstar.sources.lake, which never delete stored files.
 
 Partitioned writes first rebalance on the partition column into the session's shuffle
 partition count: each partition value's rows are gathered into one task (about one file per
@@ -47,20 +48,3 @@ def bronze_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> bo
         return False
     rebalance_on(df, batch_col).write.mode("append").partitionBy(batch_col).parquet(path)
     return True
-
-
-def silver_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> None:
-    """Add a run's cleaned rows to the Silver history, partitioned by batch. Only the batches
-    present in ``df`` are replaced, so a retry of the same run leaves no second copy."""
-    (
-        rebalance_on(df, batch_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .parquet(path)
-    )
-
-
-def parquet_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a table's contents. Never point this at a path the plan of ``df`` reads."""
-    df.write.mode("overwrite").parquet(path)

@@ -1,10 +1,9 @@
 import os
 
 from ledgerstar.operators.cleaning import silver_clean
-from ledgerstar.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
-from ledgerstar.sources.lake import AppendTable
-from ledgerstar.sources.layers import bronze_append, jsonl_batch_sink, parquet_overwrite, silver_append
-from ledgerstar.plans.star import clean_to_silver
+from ledgerstar.plans.star import clean_to_silver, silver_table
+from ledgerstar.schemas import BRONZE_SCHEMA
+from ledgerstar.sources.layers import bronze_append, jsonl_batch_sink
 from tests.rows import bronze
 
 
@@ -28,17 +27,12 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
 
 def test_silver_rerun_replaces_its_partitions(spark, tmp_path):
     raw = bronze(spark, {"batch_no": 1}, {"TransactionID": "TX2", "batch_no": 2})
-    table = AppendTable(spark, str(tmp_path / "silver"), SILVER_SCHEMA)
+    table = silver_table(spark, str(tmp_path / "silver"))
     first = clean_to_silver(raw, table)
     again = clean_to_silver(raw, table)
     assert first == again == {"rows_before": 2, "rows_after": 2}
     assert table.read().count() == 2
-    silver_append(silver_clean(bronze(spark, {"batch_no": 3, "TransactionID": "TX9"})),
-                  str(tmp_path / "silver"))
+    assert sorted(p.rsplit("/", 1)[1] for p in table.current()[1]) == ["batch_no=1", "batch_no=2"]
+    table.replace_partitions(silver_clean(bronze(spark, {"batch_no": 3, "TransactionID": "TX9"})))
     assert sorted(r["batch_no"] for r in table.read().collect()) == [1, 2, 3]
-
-
-def test_overwrite_replaces_contents(spark, tmp_path):
-    parquet_overwrite(spark.range(5), str(tmp_path / "t"))
-    parquet_overwrite(spark.range(2), str(tmp_path / "t"))
-    assert spark.read.parquet(str(tmp_path / "t")).count() == 2
+    assert table.read().columns == silver_clean(raw).columns
