@@ -32,14 +32,7 @@ COMMIT_SCHEMA = T.StructType([
 
 def _one_row(spark: SparkSession, values: dict, schema: T.StructType) -> DataFrame:
     """A one-row DataFrame of literals, built in the JVM (no Python rows to ship)."""
-    cols = []
-    for field in schema.fields:
-        value = values[field.name]
-        if isinstance(field.dataType, T.ArrayType):
-            lit = F.array(*[F.lit(v) for v in value]) if value else F.array()
-        else:
-            lit = F.lit(value)
-        cols.append(lit.cast(field.dataType).alias(field.name))
+    cols = [F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
     return spark.range(1).select(*cols)
 
 
@@ -202,10 +195,11 @@ class EpochTable:
                 .select(*self.schema.fieldNames()))
 
 
+# A commit's manifest is one text value: its partition folders, one per line.
 PARTITION_COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("tag", T.StringType()),
-    T.StructField("parts", T.ArrayType(T.StringType())),
+    T.StructField("manifest", T.StringType()),
 ])
 
 
@@ -261,7 +255,10 @@ class PartitionedTable:
         if log is None:
             return None
         row = log.orderBy(F.col("version").desc()).first()
-        return (int(row["version"]), list(row["parts"])) if row else None
+        if not row:
+            return None
+        manifest = row["manifest"] or ""
+        return int(row["version"]), [p for p in manifest.split("\n") if p]
 
     @property
     def _stored_columns(self) -> list[str]:
@@ -307,8 +304,9 @@ class PartitionedTable:
 
     def commit(self, version: int, parts: list[str], tag: str | None) -> None:
         """Record a manifest as the newest version."""
-        (_one_row(self.spark, {"version": version, "tag": tag, "parts": parts},
-                  PARTITION_COMMIT_SCHEMA).write.mode("append").parquet(self.commit_log))
+        values = {"version": version, "tag": tag, "manifest": "\n".join(parts)}
+        (_one_row(self.spark, values, PARTITION_COMMIT_SCHEMA)
+         .write.mode("append").parquet(self.commit_log))
 
     def write_version(self, df: DataFrame, version: int) -> list[str]:
         """Write ``df`` partitioned into a new version folder; returns its partition folders."""
