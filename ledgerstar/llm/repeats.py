@@ -31,6 +31,7 @@ from ledgerstar.llm.frames import apart, read, stored
 DEPTH = 50
 GRAM = 20
 HOT = 500  # stretches of one gram in one batch
+SETTLE_BYTES = 8 << 20  # texts whose stretches a task holds at a time
 PLACE = (1 << 31) - 1
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -125,39 +126,42 @@ def first_digit(depth: int, gram: int, buckets: int, hot: int):
     """Documents -> their stretches, dealt out to buckets by gram. Within a batch, repeats are
     settled at once, and of a common gram only a notice goes to its bucket; what is settled goes
     to buckets of its own, from ``buckets`` on, to be passed through."""
+    def settled(parts: list[tuple]) -> pa.RecordBatch:
+        grams, whole, doc, code, repeated, group = settle(*map(np.concatenate, zip(*parts)))
+        common = (np.bincount(group[~repeated], minlength=group[-1] + 1) > hot)[group] & ~repeated
+        code = code - OPEN + np.where(repeated, REPEATED, np.where(common, COMMON, OPEN))
+        notice = common & (np.diff(group, prepend=-1) != 0)
+        to = (grams % np.uint64(buckets)).astype(np.int64)
+        done = repeated | common
+        rows = [(buckets + int(doc[0]) % buckets, b"", b"", doc[done].tobytes(), code[done].tobytes())]
+        order = np.flatnonzero(~done | notice)
+        order = order[np.lexsort((code[order], doc[order], to[order]))]
+        ends = np.searchsorted(to[order], np.arange(buckets + 1))
+        for bucket in np.flatnonzero(np.diff(ends)):
+            part = order[ends[bucket]:ends[bucket + 1]]
+            rows.append((int(bucket), (grams[part] >> np.uint64(32)).astype(np.uint32).tobytes(),
+                         whole[part].tobytes(), np.diff(doc[part], prepend=0).tobytes(),
+                         code[part].tobytes()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
+            names=["bucket", "gram", "whole", "doc", "code"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, turn = Hasher(), 0
+        hasher, parts, size = Hasher(), [], 0
         for batch in batches:
-            parts = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if doc is not None and text is not None and len(text) >= depth:
-                    grams, whole, first, offset, count = stretches(hasher, text, depth, gram)
-                    parts.append((grams, whole, np.full(len(first), doc),
-                                  pack(first, offset, count, checksum(text), OPEN)))
-            if not parts:
-                continue
-            grams, whole, doc, code, repeated, group = settle(*map(np.concatenate, zip(*parts)))
-            common = (np.bincount(group[~repeated], minlength=group[-1] + 1) > hot)[group] & ~repeated
-            code = code - OPEN + np.where(repeated, REPEATED, np.where(common, COMMON, OPEN))
-            notice = common & (np.diff(group, prepend=-1) != 0)
-            sent = ~repeated & ~common | notice
-            to = (grams % np.uint64(buckets)).astype(np.int64)
-            rows = []
-            for part in np.array_split(np.flatnonzero(repeated | common), 1 + len(doc) // 500_000):
-                turn += 1
-                rows.append((buckets + (turn * 7919 + int(doc[0])) % buckets, b"", b"",
-                             doc[part].tobytes(), code[part].tobytes()))
-            order = np.flatnonzero(sent)
-            order = order[np.lexsort((code[order], doc[order], to[order]))]
-            ends = np.searchsorted(to[order], np.arange(buckets + 1))
-            for bucket in np.flatnonzero(np.diff(ends)):
-                part = order[ends[bucket]:ends[bucket + 1]]
-                rows.append((int(bucket), (grams[part] >> np.uint64(32)).astype(np.uint32).tobytes(),
-                             whole[part].tobytes(), np.diff(doc[part], prepend=0).tobytes(),
-                             code[part].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
-                names=["bucket", "gram", "whole", "doc", "code"])
+            for doc, text in zip(*batch.columns):
+                doc, text = doc.as_py(), text.as_py()
+                if doc is None or text is None or len(text) < depth:
+                    continue
+                grams, whole, first, offset, count = stretches(hasher, text, depth, gram)
+                parts.append((grams, whole, np.full(len(first), doc),
+                              pack(first, offset, count, checksum(text), OPEN)))
+                size += len(text)
+                if size > SETTLE_BYTES:
+                    yield settled(parts)
+                    parts, size = [], 0
+        if parts:
+            yield settled(parts)
     return run
 
 
