@@ -30,7 +30,7 @@ from ledgerstar.llm.frames import apart, read, stored
 
 DEPTH = 50
 GRAM = 20
-HOT = 500  # stretches of one gram in one batch
+HOT = 500  # stretches of one gram that are compared in one task
 SETTLE_BYTES = 8 << 20  # texts whose stretches a task holds at a time
 PLACE = (1 << 31) - 1
 
@@ -165,7 +165,7 @@ def first_digit(depth: int, gram: int, buckets: int, hot: int):
     return run
 
 
-def second_digit(buckets: int):
+def second_digit(buckets: int, hot: int):
     """A bucket's stretches -> those that are repeats, and those still open."""
     def run(key: tuple, table: pa.Table) -> pa.Table:
         blobs = {c: table.column(c).to_pylist() for c in ("gram", "whole", "doc", "code")}
@@ -178,12 +178,12 @@ def second_digit(buckets: int):
             _, _, doc, code, repeated, group = settle(join("gram", np.uint32), join("whole", np.uint64), doc, code)
             starts = np.flatnonzero(np.diff(group, prepend=-1))
             shared = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
-            common = np.maximum.reduceat(code & 3, starts) == COMMON
+            left = np.add.reduceat((~repeated).astype(np.int64), starts)
+            common = (np.maximum.reduceat(code & 3, starts) == COMMON) | (left > hot)
             notice = code & 3 == COMMON  # its stretch has been passed on already
             open_ = ~repeated & (shared | common)[group]
             # Open stretches that all equal one another have nothing left to compare.
-            alone = np.add.reduceat((~repeated).astype(np.int64), starts) == 1
-            open_ &= ~(alone & ~common)[group]
+            open_ &= ((left > 1) | common)[group]
             kind = np.where(repeated, REPEATED, np.where(common[group], COMMON, OPEN))
             keep = (repeated | open_) & ~notice
             doc, code = doc[keep], ((code & ~3) | kind)[keep]
@@ -268,7 +268,7 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH, gram: int = GRAM,
     bytes. Strings are judged on the input, overlaps count, and matches never cross documents. A
     null or short text is returned as it is, a null one as empty. Rows with equal doc_id do not
     remove one another, and a null doc_id neither removes nor is removed from. ``hot`` sets from how
-    many stretches in a batch on a gram counts as common; it does not change the result.
+    many stretches on a gram counts as common; it does not change the result.
     """
     if not gram <= depth <= gram + 62:
         raise ValueError("a string must hold its gram and at most 62 bytes more")
@@ -281,7 +281,7 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH, gram: int = GRAM,
     result = "doc_id bigint, code bigint"
     found = stored(texts.mapInArrow(first_digit(depth, gram, buckets, hot),
                                     "bucket int, gram binary, whole binary, doc binary, code binary")
-                   .groupBy("bucket").applyInArrow(second_digit(buckets), result), "stretches")
+                   .groupBy("bucket").applyInArrow(second_digit(buckets, hot), result), "stretches")
 
     def with_texts(codes: DataFrame, how: str) -> DataFrame:
         lists = codes.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("code").alias("codes"))
