@@ -16,6 +16,9 @@ DDL_TYPES = {pa.int64(): "bigint", pa.int32(): "int", pa.float64(): "double",
              pa.bool_(): "boolean", pa.string(): "string", pa.binary(): "binary"}
 
 
+ROWS = 500  # rows that a task returns at a time
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -44,12 +47,13 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = make()
         for batch in batches:
-            rows = [judge(text or b"") for text in batch.column(1).to_pylist()]
-            columns = zip(*rows) if rows else [()] * len(schema)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0),
-                 *(pa.array(c, f.type) for c, f in zip(columns, schema, strict=True))],
-                names=["doc_id", *schema.names])
+            for start in range(0, batch.num_rows, ROWS):  # results can be larger than texts
+                part = batch.slice(start, ROWS)
+                columns = zip(*[judge(text or b"") for text in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0),
+                     *(pa.array(c, f.type) for c, f in zip(columns, schema, strict=True))],
+                    names=["doc_id", *schema.names])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     return texts.mapInArrow(run, f"doc_id bigint, {ddl(schema)}")

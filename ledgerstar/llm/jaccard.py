@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.frames import apart, connected_components, map_texts, read, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCK = 128
+BLOCK = 128      # sets of a region that one task compares with as many others
+SAMPLE = 10_000  # documents that common shingles are looked for in
+COMMON = 300_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,15 +88,16 @@ def size_classes(n: int, least: float) -> list[tuple[int, int]]:
     return [(i, parts(i)) for i in range(own, own + 3) if i == own or bound(i) <= reach]
 
 
-def signatures(shingles: np.ndarray, least: float) -> np.ndarray:
+def signatures(shingles: np.ndarray, least: float, common: np.ndarray) -> np.ndarray:
     """Hashes of the set's content in each part of the space of shingles.
 
     Sets that link agree on one part more than there are spare ones. They may agree on a part by
-    having nothing in it, which says little, so empty parts are left out. A set with more empty
-    parts than spare ones is cut up anew with another seed as well; only if that fails time after
-    time are its empty parts used.
+    having nothing in it but ``common`` shingles, which says little, so such weak parts are left
+    out. A set with more weak parts than spare ones is cut up anew with another seed as well; only
+    if that fails time after time are its weak parts used. So nothing is lost, whatever is common.
     """
     found = []
+    rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
     for size_class, parts in size_classes(len(shingles), least):
         spare = 1 + parts // 8
         total = parts + spare
@@ -103,19 +106,40 @@ def signatures(shingles: np.ndarray, least: float) -> np.ndarray:
             part = (mixed(shingles + salt * ODD) >> np.uint64(33)) % np.uint64(total)
             sums = np.bincount(part.astype(np.int64), minlength=total)
             filled = sums > 0
+            strong = np.bincount(part.astype(np.int64), weights=rare, minlength=total) > 0
             order = np.argsort(part, kind="stable")
             content = np.zeros(total, np.uint64)
             starts = np.cumsum(sums) - sums
             content[filled] = np.add.reduceat(mixed(shingles * ODD)[order], starts[filled])
             hashes = mixed(content + mixed((np.arange(total, dtype=np.uint64) + salt) * ODD))
-            weak = total - np.count_nonzero(filled) > spare
-            found.append(hashes if weak and seed == 5 else hashes[filled])
+            weak = total - np.count_nonzero(strong) > spare
+            found.append(hashes if weak and seed == 5 else hashes[strong])
             if not weak:
                 break
     return np.concatenate(found)
 
 
-def sign_sets(width: int, least: float, buckets: int):
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Shingles that at least 3 documents of a sample have, the most frequent first where there
+    are too many: at most ``COMMON`` hashes from ``SAMPLE`` documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = shingler(width)
+        for batch in batches:
+            found = [shingles(text or b"") for text in batch.column(0).to_pylist()]
+            if found:
+                hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)],
+                                                 names=["shingle", "n"])
+
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    rows = (docs.join(F.broadcast(ids), "doc_id").select(F.col("text").cast("binary"))
+            .mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+            .where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow())
+    found = rows.column("shingle").to_numpy().view(np.uint64)
+    return np.sort(found) if len(found) else np.zeros(1, np.uint64)
+
+
+def sign_sets(width: int, least: float, buckets: int, common: np.ndarray):
     """Documents -> signatures of their sets, dealt out to buckets; equal sets once a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
@@ -127,7 +151,7 @@ def sign_sets(width: int, least: float, buckets: int):
                     sets.setdefault(set_id(found), found)
             if not sets:
                 continue
-            signs = [signatures(found, least) for found in sets.values()]
+            signs = [signatures(found, least, common) for found in sets.values()]
             ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signs])
             sign = np.concatenate(signs)
             to = (sign % np.uint64(buckets)).astype(np.int64)
@@ -250,8 +274,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     sets = stored(map_texts(docs, measure, SIZES), "shingle-sets")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total >> 25)
+    common = common_shingles(docs, width)
     shared = (docs.select(F.col("text").cast("binary"))
-              .mapInArrow(sign_sets(width, percent / 100, buckets), "bucket int, sign binary, ids binary")
+              .mapInArrow(sign_sets(width, percent / 100, buckets, common), "bucket int, sign binary, ids binary")
               .groupBy("bucket").applyInArrow(shared_signs, "a bigint, b bigint"))
     regions = connected_components(shared)
 

@@ -21,7 +21,7 @@ from ledgerstar.llm.frames import map_texts, read
 
 MARKER = "▁"
 # A task starts its table anew at this many chunks, which bounds its memory.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 200_000
 
 SCHEMA = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                     ("decoded_sha256", pa.string())])
