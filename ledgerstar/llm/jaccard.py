@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.frames import apart, connected_components, map_texts, read, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCK = 128      # sets of a region that one task compares with as many others
+BLOCK = 256      # sets of a region that one task compares with as many others
 SAMPLE = 10_000  # documents that common shingles are looked for in
 COMMON = 300_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
