@@ -21,7 +21,7 @@ from ledgerstar.llm.frames import map_texts, read
 
 MARKER = "▁"
 # A task starts its table anew at this many chunks, which bounds its memory.
-TABLE_SIZE = 200_000
+TABLE_SIZE = 400_000
 
 SCHEMA = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                     ("decoded_sha256", pa.string())])
@@ -47,18 +47,19 @@ class ChunkTable(dict):
         self.plain = 1 + max(i for i in range(self.model.get_piece_size())
                              if self.model.is_byte(i) or self.model.is_unknown(i) or self.model.is_control(i))
 
-    def segment(self, chunks: set[str]) -> None:
-        """Put new chunks into the table."""
-        chunks = list(chunks)
-        for chunk, ids in zip(chunks, self.model.encode(["\n" + c for c in chunks], num_threads=1)):
-            own = ids[len(self.lead):]
-            if ids[:len(self.lead)] != self.lead:
-                raise ValueError("this model joins line breaks with other characters")
-            if own and min(own) >= self.plain:
-                text = chunk.replace(MARKER, " ")
-            else:
-                text = self.model.decode(ids)[self.lead_text:]
-            self[chunk] = ",".join(map(str, own)), text.encode()
+    def __missing__(self, chunk: str) -> tuple[str, bytes]:
+        ids = self.model.encode("\n" + chunk)
+        own = ids[len(self.lead):]
+        if ids[:len(self.lead)] != self.lead:
+            raise ValueError("this model joins line breaks with other characters")
+        if min(own) >= self.plain:
+            text = chunk.replace(MARKER, " ")
+        else:
+            text = self.model.decode(ids)[self.lead_text:]
+        if len(self) >= TABLE_SIZE:
+            self.clear()
+        self[chunk] = entry = ",".join(map(str, own)), text.encode()
+        return entry
 
 
 def encoder(model: bytes) -> Callable[[bytes], tuple[str, bytes]]:
@@ -70,14 +71,7 @@ def encoder(model: bytes) -> Callable[[bytes], tuple[str, bytes]]:
         marked = table.model.normalize(text.decode("utf-8", "replace"))
         if not marked:
             return "", b""
-        chunks = cut.findall(marked)
-        new = set(chunks).difference(table)
-        if new:
-            if len(table) > TABLE_SIZE:
-                table.clear()
-                new = set(chunks)
-            table.segment(new)
-        found = [table[chunk] for chunk in chunks]
+        found = [table[chunk] for chunk in cut.findall(marked)]
         # The marker before the text is not part of the decoded text.
         return ",".join([ids for ids, _ in found]), b"".join([part for _, part in found])[1:]
 
