@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per named table with its number of rows (repeated and all-NULL rows included).
+    """One row per named table with its number of rows (repeated and all-NULL rows included; 0
+    for an empty table).
     Each count is a global aggregate; Parquet answers it from footers."""
     counts = [
-        df.select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
-        .groupBy("table_name").agg(F.count("_one").alias("rows"))
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)

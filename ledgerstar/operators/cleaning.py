@@ -86,12 +86,12 @@ def cast_measures(df: DataFrame, doubles: list[str] = DOUBLE_MEASURES,
     return df.withColumns(out) if out else df
 
 
-def silver_clean(bronze: DataFrame) -> DataFrame:
+def silver_clean(bronze: DataFrame, keys: list[str] | str = FACT_KEY) -> DataFrame:
     """Typed raw rows to the 13 cleaned Silver columns plus batch number, one row per
-    TransactionID from its highest batch. One shuffle, on TransactionID."""
+    TransactionID (or other ``keys``) from its highest batch. One shuffle, on the keys."""
     return (
         bronze.transform(drop_columns)
-        .transform(dedup_by_key)
+        .transform(dedup_by_key, keys)
         .transform(fill_numeric)
         .transform(fill_categorical)
         .transform(parse_timestamp)

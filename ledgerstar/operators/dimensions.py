@@ -118,3 +118,12 @@ def fact_transactions(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "LoginAttempts",
         *keep,
     ).select(*FACT_COLUMNS, *keep)
+
+
+def one_member(dim: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL key of a stored dimension that may repeat members: the row with the
+    smallest values, NULL last, so that a join on the key never multiplies facts."""
+    rest = [c for c in dim.columns if c != key]
+    order = [v for c in rest for v in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    least = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_m"))
+    return least.select(*[F.col(c) if c == key else F.col(f"_m.{c}").alias(c) for c in dim.columns])

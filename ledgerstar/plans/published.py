@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.dates import CALENDAR_END, CALENDAR_START, key_of
 from ledgerstar.operators.dimensions import dim_date
+from ledgerstar.operators.dimensions import one_member
 from ledgerstar.sources.tables import read_table
 
 QUANTILE_ACCURACY = 10000
@@ -129,8 +130,7 @@ def account_activity_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("date_key").alias("last_date_key"),
         F.avg("TransactionDuration").alias("avg_duration"),
     )
-    customers = read_table(spark, root, "wh_dim_customer", ["customer_key", "AccountID"]).where(
-        F.col("customer_key").isNotNull())
+    customers = one_member(read_table(spark, root, "wh_dim_customer"), "customer_key")
     return per_key.join(customers, "customer_key", "left").select(
         "customer_key", "AccountID", "transactions", "amount", "first_date_key",
         "last_date_key", "avg_duration")
@@ -156,8 +156,7 @@ def occupation_age_band_totals(spark: SparkSession, root: str) -> DataFrame:
     fact = _fact(spark, root, ["customer_key", "TransactionAmount"])
     per_key = fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("TransactionAmount").alias("_amount"))
-    customers = read_table(spark, root, "wh_dim_customer").where(
-        F.col("customer_key").isNotNull())
+    customers = one_member(read_table(spark, root, "wh_dim_customer"), "customer_key")
     band = (F.floor(F.col("CustomerAge") / 10) * 10).cast("int")
     return per_key.join(customers, "customer_key").groupBy(
         "CustomerOccupation", band.alias("age_band")
@@ -183,7 +182,7 @@ def login_attempt_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_value_transactions(spark: SparkSession, root: str, min_rows: int = 10,
-                            sigmas: float = 3.0) -> DataFrame:
+                            sigmas: float = 3.0, salts: int = 16) -> DataFrame:
     """Transactions above their account's mean plus ``sigmas`` population standard deviations,
     for accounts with at least ``min_rows`` identified transactions."""
     fact = _fact(spark, root, ["TransactionID", "customer_key", "TransactionAmount"]).where(
@@ -194,7 +193,10 @@ def high_value_transactions(spark: SparkSession, root: str, min_rows: int = 10,
         F.stddev_pop("TransactionAmount").alias("account_std"),
     ).where(F.col("_n") >= min_rows).drop("_n")
     limit = F.col("account_mean") + F.lit(sigmas) * F.col("account_std")
-    return fact.join(stats, "customer_key").where(F.col("TransactionAmount") > limit).select(
+    # A busy account's rows are spread over ``salts`` tasks, and its one statistics row is repeated.
+    salted = fact.withColumn("_salt", F.pmod(F.xxhash64("TransactionID"), F.lit(salts)).cast("int"))
+    stats = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(stats, ["customer_key", "_salt"]).where(F.col("TransactionAmount") > limit).select(
         "TransactionID", "customer_key", "TransactionAmount", "account_mean", "account_std")
 
 
@@ -230,7 +232,8 @@ def fact_orphan_keys(spark: SparkSession, root: str, start: str = CALENDAR_START
         F.sum(F.when(orphan, F.col("_n")).otherwise(0)).cast("bigint").alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
     )
-    return result
+    columns = spark.createDataFrame([(c,) for c in [*dims, "date_key"]], "key_column string")
+    return columns.join(result, "key_column", "left").fillna(0)
 
 
 def out_of_calendar_dates(spark: SparkSession, root: str, start: str = CALENDAR_START,

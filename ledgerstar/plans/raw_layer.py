@@ -15,6 +15,7 @@ from ledgerstar.operators.aggregates import dedup_audit as dedup_audit_of
 from ledgerstar.operators.aggregates import distinct_rows as distinct_rows_of
 from ledgerstar.operators.batching import consume_once as consume_once_of
 from ledgerstar.operators.ordering import max_before
+from ledgerstar.operators.dimensions import one_member
 from ledgerstar.schemas import (
     BATCH_COLUMN,
     CATEGORICAL_COLUMNS,
@@ -283,8 +284,7 @@ def customer_attribute_drift(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("AccountID", "seen_age", "seen_occupation")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    stored = read_table(spark, root, "wh_dim_customer").where(
-        F.col("AccountID").isNotNull()).select(
+    stored = one_member(read_table(spark, root, "wh_dim_customer"), "AccountID").select(
         "AccountID",
         F.col("CustomerAge").alias("stored_age"),
         F.col("CustomerOccupation").alias("stored_occupation"),

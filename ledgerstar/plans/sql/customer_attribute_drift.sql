@@ -4,5 +4,6 @@ WITH seen AS (
 )
 SELECT s.AccountID, d.CustomerAge AS stored_age, d.CustomerOccupation AS stored_occupation,
        s.seen_age, s.seen_occupation, s.rows
-FROM (SELECT * FROM wh_dim_customer WHERE AccountID IS NOT NULL) d JOIN seen s ON s.AccountID = d.AccountID
+FROM (SELECT * FROM wh_dim_customer WHERE AccountID IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY AccountID ORDER BY customer_key NULLS LAST, CustomerAge NULLS LAST, CustomerOccupation NULLS LAST) = 1) d JOIN seen s ON s.AccountID = d.AccountID
 WHERE s.seen_age IS DISTINCT FROM d.CustomerAge OR s.seen_occupation IS DISTINCT FROM d.CustomerOccupation

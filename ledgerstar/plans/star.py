@@ -11,6 +11,7 @@ only read.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,6 +32,7 @@ from ledgerstar.operators.loads import (
     upsert_partitions,
 )
 from ledgerstar.schemas import (
+    FACT_COLUMNS,
     BATCH_COLUMN,
     BRONZE_SCHEMA,
     DIM_CUSTOMER_SCHEMA,
@@ -45,9 +47,16 @@ from ledgerstar.schemas import (
 )
 from ledgerstar.session import cut_lineage, new_workspace
 from ledgerstar.sources.json_lines import parse_landing_lines
-from ledgerstar.sources.lake import AppendTable, EpochTable, PartitionedTable, VersionedTable
+from ledgerstar.sources.lake import (
+    AppendTable,
+    EpochTable,
+    PartitionedTable,
+    VersionedTable,
+    create_empty,
+    list_names,
+)
 from ledgerstar.sources.layers import bronze_append as append_raw
-from ledgerstar.sources.tables import read_table, table_path
+from ledgerstar.sources.tables import read_if_exists, read_table, table_path
 
 # The four hash-keyed dimensions: name, builder over Silver, key column, stored schema.
 DIMENSIONS = [
@@ -86,7 +95,8 @@ def clean_to_silver(bronze: DataFrame, silver: PartitionedTable) -> dict[str, in
     before, after = Observation("raw_rows"), Observation("silver_rows")
     counted = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = silver_clean(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    silver.replace_partitions(cleaned)
+    batches = {r[0] for r in bronze.select(BATCH_COLUMN).distinct().collect()}
+    silver.replace_partitions(cleaned, covers=batches)
     return {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
 
 
@@ -266,8 +276,7 @@ def apply_new_batches(bronze: DataFrame, ledger: AppendTable, warehouse: Warehou
     rejects = new.where(F.col(FACT_KEY).isNull())
     recorded = quarantine.read().select(BATCH_COLUMN).distinct()
     rejects = rejects.join(recorded, BATCH_COLUMN, "left_anti")
-    last_batch = new.agg(F.max(BATCH_COLUMN)).first()[0]
-    quarantine.append(rejects, int(last_batch))
+    quarantine.append(rejects, quarantine.next_epoch())
 
     silver = cut_lineage(silver_clean(new.where(F.col(FACT_KEY).isNotNull())))
     dims = {name: builder(silver) for name, builder, _, _ in DIMENSIONS}
@@ -293,43 +302,58 @@ def incremental_star(spark: SparkSession, root: str, workspace: str | None = Non
     return warehouse.fact().read()
 
 
-def replay_batches(bronze: DataFrame, fact: PartitionedTable, commits: int = 4) -> int:
-    """Apply raw batches to the fact in ascending batch order, committing after each of up to
-    ``commits`` consecutive batch ranges. Within a range, an ID takes its row from the highest
-    batch, which is what applying the range's batches one by one gives; ranges are committed
-    in order, so an older batch never undoes a newer one. Each commit is tagged with the last
-    batch it covers, and a rerun resumes after the last committed range. Returns the number of
-    ranges applied."""
-    log = fact.tags()
-    done = None
-    if log is not None:
-        done = log.where(F.col("tag").startswith("through-")).agg(
-            F.max(F.regexp_extract("tag", r"through-(\d+)", 1).cast("bigint"))).first()[0]
-    pending = bronze if done is None else bronze.where(F.col(BATCH_COLUMN) > F.lit(done))
-    bounds = pending.agg(F.min(BATCH_COLUMN), F.max(BATCH_COLUMN)).first()
-    if bounds[0] is None:
-        return 0
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(1, -(-(hi - lo + 1) // max(1, commits)))
-    applied = 0
-    for first in range(lo, hi + 1, width):
-        last = min(hi, first + width - 1)
-        rows = pending.where(F.col(BATCH_COLUMN).between(first, last)
-                             & F.col(FACT_KEY).isNotNull())
-        changes = dimensions.fact_transactions(silver_clean(rows))
-        upsert_partitions(changes, fact, FACT_KEY, tag=f"through-{last}")
-        applied += 1
-    return applied
-
-
-def ordered_batch_replay(spark: SparkSession, root: str, workspace: str | None = None,
-                         commits: int = 4) -> DataFrame:
+class BatchReplay:
+    """A fact that raw batches are applied to one at a time.
+
+    A backlog is cleaned in one pass and stored by batch. Applying a batch is then one small
+    commit, an empty file named after it, so the number of commits may follow the backlog. Readers
+    take each transaction from its highest committed batch, and from the base where no batch has it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame):
+        self.spark, self.path, self.base = spark, path.rstrip("/"), base
+
+    def committed(self) -> DataFrame:
+        """The applied batches: batch_no and the run that stored its rows."""
+        names = [n.split("@") for n in list_names(self.spark, f"{self.path}/commits")]
+        return self.spark.createDataFrame([(int(b), run) for b, run in names], "batch_no bigint, run string")
+
+    def commit(self, batch: int, run: str) -> None:
+        create_empty(self.spark, f"{self.path}/commits/{batch:012d}@{run}")
+
+    def apply(self, bronze: DataFrame) -> int:
+        """Apply the batches not committed yet in ascending order; returns how many. After a stop,
+        the next call goes on with the first uncommitted one. A late lower batch is applied too,
+        without undoing newer rows."""
+        pending = bronze.join(self.committed(), BATCH_COLUMN, "left_anti")
+        batches = sorted(r[0] for r in pending.select(BATCH_COLUMN).distinct().collect())
+        if not batches:
+            return 0
+        run = uuid.uuid4().hex
+        rows = pending.where(F.col(FACT_KEY).isNotNull()).withColumn("_batch", F.col(BATCH_COLUMN))
+        changes = dimensions.fact_transactions(silver_clean(rows, [FACT_KEY, "_batch"]), (BATCH_COLUMN,))
+        changes.write.parquet(f"{self.path}/changes/run={run}")
+        for batch in batches:
+            self.commit(batch, run)
+        return len(batches)
+
+    def read(self) -> DataFrame:
+        """The fact with all committed batches applied."""
+        changes = read_if_exists(self.spark, f"{self.path}/changes")
+        if changes is None:
+            return self.base
+        rest = [c for c in FACT_COLUMNS if c != FACT_KEY]
+        latest = (changes.join(self.committed(), [BATCH_COLUMN, "run"], "left_semi").groupBy(FACT_KEY)
+                  .agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("_r")).select(FACT_KEY, "_r.*"))
+        return merge_upsert(self.base, latest)
+
+
+def ordered_batch_replay(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Catch up the stored fact with every raw batch in ascending order; returns the fact."""
     ws = _workspace(spark, workspace, "ordered-replay")
-    fact = published_fact(spark, f"{ws}/fact_transactions",
-                          base=table_path(root, "wh_fact_transactions"))
-    replay_batches(read_table(spark, root, "bronze_txn"), fact, commits)
-    return fact.read()
+    replay = BatchReplay(spark, f"{ws}/fact_transactions", read_table(spark, root, "wh_fact_transactions"))
+    replay.apply(read_table(spark, root, "bronze_txn"))
+    return replay.read()
 
 
 def insert_only_customers(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:

@@ -31,13 +31,15 @@ def build_session(app_name: str = "ledgerstar", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    The setting is read from the session. Only when it is unset (a local test session) is a
-    folder chosen, under the session's warehouse directory.
+    The setting is read from the session. Only when it is unset in a local session is a
+    folder chosen, under the session's warehouse directory; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)

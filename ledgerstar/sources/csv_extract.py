@@ -18,7 +18,7 @@ from ledgerstar.schemas import SOURCE_COLUMNS
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": ""}
 # The source field 'IP Address' is the column IPAddress.
 HEADER_ALIASES = {"IP Address": "IPAddress"}
-MAX_FIELDS = 64
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def header_fields(header_lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -35,14 +35,16 @@ def header_fields(header_lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def split_fields(data_lines: DataFrame, line_col: str = "line",
-                 max_fields: int = MAX_FIELDS) -> DataFrame:
-    """Add ``_fields``: the CSV fields of each line as an array of text (NULL for empty)."""
-    ddl = ", ".join(f"_c{i} string" for i in range(max_fields))
-    parsed = F.from_csv(F.col(line_col), ddl, CSV_OPTIONS)
-    return data_lines.withColumn(
-        "_fields", F.array(*[parsed[f"_c{i}"] for i in range(max_fields)])
-    )
+def split_fields(data_lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_fields``: the CSV fields of each line, however many, as an array of text (NULL for
+    empty). Every field is read together with the comma before it."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(line_col, r"\r$", "")), F.lit(FIELD), 1)
+
+    def plain(field):
+        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+    return data_lines.withColumn("_fields", F.transform(fields, plain))
 
 
 def extract_text_fields(lines: DataFrame, columns: list[str] = SOURCE_COLUMNS) -> DataFrame:

@@ -49,10 +49,14 @@ def analyse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     parsed = lines.withColumns({
-        "_v": F.try_parse_json(line),
+        # The parser stops after the first value. Inside brackets, anything that follows it makes
+        # the line invalid, or a second element.
+        "_array": F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
         "_blank": is_blank(line),
         "_keys": F.json_object_keys(line),
     })
+    one = F.variant_get("_array", "$[1]", "variant").isNull() & line.rlike(r"\}\s*$")
+    parsed = parsed.withColumn("_v", F.when(one, F.variant_get("_array", "$[0]", "variant"))).drop("_array")
     parsed = parsed.withColumn(
         "_object", F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)))
 

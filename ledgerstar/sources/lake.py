@@ -160,6 +160,12 @@ class EpochTable:
         log = self._log()
         return log is not None and not log.where(F.col("epoch") == epoch).isEmpty()
 
+    def next_epoch(self) -> int:
+        """A number above all recorded ones, for appends that no stream numbers."""
+        log = self._log()
+        last = None if log is None else log.agg(F.max("epoch")).first()[0]
+        return 0 if last is None else last + 1
+
     def append(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> bool:
         """Append ``df`` as ``epoch`` unless that epoch is recorded; returns whether it wrote.
         An empty ``df`` records the epoch without writing a folder."""
@@ -203,6 +209,25 @@ PARTITION_COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it is an error when it exists."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``, none when it is missing."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isFile())
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``."""
     jvm = spark.sparkContext._jvm
@@ -325,10 +350,12 @@ class PartitionedTable:
         self.commit(version, parts, tag)
         return version
 
-    def replace_partitions(self, df: DataFrame, tag: str | None = None) -> int:
+    def replace_partitions(self, df: DataFrame, tag: str | None = None,
+                           covers: set | None = None) -> int:
         """Replace the partitions present in ``df`` and keep all others: a rerun of the same
         input commits the same contents again instead of adding a second copy. Nothing is
-        deleted; the replaced folders simply leave the manifest."""
+        deleted; the replaced folders simply leave the manifest. ``covers`` names partition values
+        that ``df`` stands for although it may hold no row of them: they are replaced too."""
         cur = self.current()
         version, parts = (cur[0], cur[1]) if cur else (0, [])
         if cur is None and self.base:
@@ -337,7 +364,7 @@ class PartitionedTable:
                 parts = self.write_version(stored, version + 1)
                 version += 1
         written = self.write_version(df, version + 1)
-        fresh = {self.value_of(p) for p in written}
+        fresh = {self.value_of(p) for p in written} | (covers or set())
         kept = [p for p in parts if self.value_of(p) not in fresh]
         self.commit(version + 1, sorted(kept + written), tag)
         return version + 1

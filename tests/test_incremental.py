@@ -2,7 +2,7 @@ import pytest
 
 from ledgerstar.plans import star
 from ledgerstar.schemas import BRONZE_SCHEMA, FACT_SCHEMA, LEDGER_SCHEMA
-from ledgerstar.sources.lake import AppendTable, EpochTable, PartitionedTable
+from ledgerstar.sources.lake import AppendTable, EpochTable
 from tests.rows import bronze, broken
 
 
@@ -82,26 +82,26 @@ def test_ordered_replay_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     stored = spark.createDataFrame([("T1", "c", "t", 1, "l", "j", 9.0, 1, 1.0, 1),
                                     ("T9", "c", "t", 1, "l", "j", 9.0, 1, 1.0, 1),
                                     (None, "c", "t", 1, "l", "j", 9.0, 1, 1.0, 1)], FACT_SCHEMA)
-    base = str(tmp_path / "stored")
-    stored.write.parquet(base)
-    clean = star.published_fact(spark, str(tmp_path / "clean"), base=base)
-    assert star.replay_batches(raw, clean, commits=4) == 4
-
-    resumed = star.published_fact(spark, str(tmp_path / "resumed"), base=base)
-    real_commit = PartitionedTable.commit
-    calls = {"n": 0}
-
-    def stop_on_third(self, version, parts, tag):
-        calls["n"] += 1
-        if calls["n"] == 3:
+    clean = star.BatchReplay(spark, str(tmp_path / "clean"), stored)
+    batches = raw.select("batch_no").distinct().count()
+    assert clean.apply(raw) == batches
+    assert clean.apply(raw) == 0
+
+    resumed = star.BatchReplay(spark, str(tmp_path / "resumed"), stored)
+    real_commit, done = star.BatchReplay.commit, []
+
+    def stop_on_third(self, batch, run):
+        if len(done) == 2:
             raise RuntimeError("stopped between batches")
-        return real_commit(self, version, parts, tag)
+        done.append(batch)
+        real_commit(self, batch, run)
 
-    monkeypatch.setattr(PartitionedTable, "commit", stop_on_third)
+    monkeypatch.setattr(star.BatchReplay, "commit", stop_on_third)
     with pytest.raises(RuntimeError):
-        star.replay_batches(raw, resumed, commits=4)
-    monkeypatch.setattr(PartitionedTable, "commit", real_commit)
-    assert star.replay_batches(raw, resumed, commits=4) == 2
+        resumed.apply(raw)
+    monkeypatch.setattr(star.BatchReplay, "commit", real_commit)
+    assert resumed.committed().count() == 2
+    assert resumed.apply(raw) == batches - 2
     assert sorted(map(tuple, resumed.read().collect()), key=str) == sorted(
         map(tuple, clean.read().collect()), key=str)
     amounts = {r[0]: r[6] for r in clean.read().collect()}
