@@ -265,7 +265,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must lie between 80 and 100")
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
 
     def measure():
         shingles = shingler(width)
@@ -313,9 +313,9 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """One document of each group that ``jaccard_components`` finds, the one with the smallest
     doc_id, with all its columns. Repeated rows stay once; texts without words all stay."""
     groups = jaccard_components(docs, width, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .withColumn("same_text", F.xxhash64("text")).dropDuplicates(["doc_id", "same_text"]).select(*docs.columns))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+            .withColumn("_same", F.xxhash64("text")).dropDuplicates(["doc_id", "_same"]).select(*docs.columns))
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

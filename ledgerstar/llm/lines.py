@@ -52,15 +52,17 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 5, min_words: int = 4,
     total = lines.groupBy("doc").agg(F.sum("n_words").alias("total"))
     gone = (counted.dropDuplicates(["doc", "at"]).join(spread, "line").groupBy("doc")
             .agg(F.collect_list("at").alias("gone"), F.sum("n_words").alias("lost")))
-    gone = apart(gone.join(total, "doc").where("2 * lost <= total").select("doc", "gone"))
+    gone = apart(gone.join(total, "doc").where("2 * lost <= total")
+                 .select(F.col("doc").alias("_doc"), F.col("gone").alias("_gone")))
 
     cut = F.split("text", "\n")
-    left = F.array_join(F.filter(cut, lambda _, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
-    return (docs.withColumn("doc", key).join(gone, "doc", "left")
-            .select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns),
-                    F.coalesce(F.size(cut), F.lit(0)).alias("n_lines"),
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed")))
+    left = F.array_join(F.filter(cut, lambda _, i: ~F.array_contains("_gone", i)), "\n")
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
+    kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return (docs.join(gone, key == F.col("_doc"), "left")
+            .select(*(text.alias("text") if c == "text" else F.col(c) for c in kept),
+                    F.when(F.col("text").isNull(), 0).otherwise(F.size(cut)).alias("n_lines"),
+                    F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed")))
 
 
 def line_report(spark: SparkSession, folder: str) -> DataFrame:
