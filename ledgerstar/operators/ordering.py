@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.session import cut_lineage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -29,7 +31,8 @@ def global_ordinal(df: DataFrame, order_cols: list[str], out_col: str = "ordinal
     lower 33), and each partition's offset is the number of rows in the partitions before it.
     """
     n = _partitions(df, partitions)
-    ranged = (
+    # Stored once: range bounds are sampled, so computing the partitions twice could differ.
+    ranged = cut_lineage(
         df.repartitionByRange(n, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -56,7 +59,8 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     """Add, for each row, the largest ``value_col`` over rows with a strictly smaller
     ``order_col`` (NULL when there is none). ``order_col`` should be unique."""
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(
+        df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
