@@ -9,7 +9,9 @@ pivots only tell documents apart that have something in common. The join therefo
 2. Inside a region, pivots create Voronoi cells. By the triangle inequality only documents in a
    window around a cell can link with its members; they are joined with the cell, recursively.
 
-Equal sets are joined once. Large regions are dealt out in pairs of blocks.
+Equal sets are joined once. In a large region all sets are first compared with a few pivots. Those
+that links to pivots connect need no comparison with one another any more; only the others are
+compared with all, dealt out in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.frames import apart, connected_components, map_texts, read, stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-BLOCK = 256      # sets of a region that one task compares with as many others
+BLOCK = 250_000  # shingles of a region that one task compares with as many others
+PIVOTS = 16      # sets of a large region that all others are compared with first
 SAMPLE = 10_000  # documents that common shingles are looked for in
 COMMON = 300_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -241,8 +244,9 @@ def join_region(percent: int):
         ids, first = table.column("set_id").to_numpy(), table.column("home").to_numpy(zero_copy_only=False)
         sets = Sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
         root = np.arange(len(ids))
-        for one, others in linked(sets, np.flatnonzero(first), np.arange(len(ids)), percent):
-            roots = np.unique(root[others])
+        near = root.copy() if first.all() else np.flatnonzero(~first)
+        for one, others in linked(sets, np.flatnonzero(first), near, percent):
+            roots = np.unique(root[np.append(others, one)])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
         joined = root != np.arange(len(ids))
@@ -250,7 +254,62 @@ def join_region(percent: int):
     return run
 
 
+def link_pivots(percent: int):
+    """A block of a region and the region's pivots -> links between the two."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, pivot = table.column("set_id").to_numpy(), table.column("pivot").to_numpy(zero_copy_only=False)
+        others, found = np.flatnonzero(~pivot), [np.zeros((2, 0), np.int64)]
+        if len(others):
+            sets = Sets([np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()])
+            for one in np.flatnonzero(pivot):
+                common, union = sets.distances(one, others)[1]
+                near = ids[others[100 * common >= percent * union]]
+                found.append(np.stack([near, np.full(len(near), ids[one])]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
+def joined_by_pivots(wording: DataFrame, percent: int, block: int) -> DataFrame:
+    """Sets of regions of more than ``block`` shingles that links to pivots connect: (node, component)."""
+    blocks = (wording.groupBy("region").agg(F.ceil(F.sum("size") / block).cast("int").alias("blocks"))
+              .where("blocks > 1"))
+    large = wording.join(apart(blocks), "region")
+    pivots = (large.groupBy("region", "blocks", F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS)).alias("nth"))
+              .agg(F.min("set_id").alias("set_id"), F.min_by("shingles", "set_id").alias("shingles")))
+    met = (large.select("region", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"),
+                        "set_id", "shingles", F.lit(False).alias("pivot"))
+           .union(pivots.select("region", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)),
+                                "set_id", "shingles", F.lit(True))))
+    return connected_components(met.groupBy("region", "block").applyInArrow(link_pivots(percent), "a bigint, b bigint"))
+
+
+def deal_out(wording: DataFrame, joined: DataFrame, block: int) -> DataFrame:
+    """Rows of ``wording`` for each pair of blocks (i, j) of their region that they belong to. The
+    largest group that is ``joined`` already has the last blocks, which are not paired up."""
+    sets = (wording.select("region", "set_id", "size").distinct()
+            .join(joined, F.col("set_id") == F.col("node"), "left").select("region", "set_id", "size", "component"))
+    group = F.when(F.col("component").isNotNull(), F.struct("n", "component"))
+    regions = (sets.groupBy("region", "component").agg(F.sum("size").alias("n"))
+               .groupBy("region").agg(F.sum("n").alias("total"), F.max(group).alias("main"))
+               .withColumn("done", F.coalesce("main.n", F.lit(0)))
+               .select("region", F.col("main.component").alias("main"),
+                       F.ceil((F.col("total") - F.col("done")) / block).cast("int").alias("open"),
+                       F.ceil(F.col("done") / block).cast("int").alias("closed")))
+    nth = lambda blocks: F.pmod(F.xxhash64("set_id"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+    inside = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    partners = F.col("open") + F.when(inside, 0).otherwise(F.col("closed"))
+    places = (sets.join(apart(regions), "region").where(partners > 0)
+              .select("region", "set_id", partners.alias("partners"),
+                      F.when(inside, F.col("open") + nth("closed")).otherwise(nth("open")).alias("own")))
+    return (wording.join(apart(places), ["region", "set_id"])
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+            .select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                    (F.col("own") <= F.col("other")).alias("home"), "set_id", "shingles"))
+
+
 SIZES = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.int64())])
+WORDING = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())])
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -286,18 +345,13 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     def load():
         shingles = shingler(width)
-        return lambda text: (lambda s: (set_id(s) if len(s) else None, s.tobytes()))(shingles(text))
+        return lambda text: (lambda s: (set_id(s) if len(s) else None, len(s), s.tobytes()))(shingles(text))
 
     found = docs.join(members, F.col("doc_id") == F.col("id")).select(F.col("component").alias("doc_id"), "text")
-    wording = stored(map_texts(found, load, pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())]))
-                     .withColumnRenamed("doc_id", "region"), "regions")
-    blocks = apart(wording.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = (wording.join(blocks, "region").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     (F.col("own") <= F.col("other")).alias("home"), "set_id", "shingles"))
-    links = dealt.groupBy("region", "i", "j").applyInArrow(join_region(percent), "a bigint, b bigint")
+    wording = stored(map_texts(found, load, WORDING).withColumnRenamed("doc_id", "region"), "regions")
+    joined = joined_by_pivots(wording, percent, block)
+    links = (deal_out(wording, joined, block).groupBy("region", "i", "j")
+             .applyInArrow(join_region(percent), "a bigint, b bigint").union(joined))
     groups = connected_components(links)
 
     group = stored(sets.where("set_id is not null").join(groups, F.col("set_id") == F.col("node"), "left")

@@ -50,8 +50,9 @@ def components(n: int, links) -> list[int]:
     return root
 
 
-@pytest.mark.parametrize("width, percent, block", [(3, 90, 256), (5, 80, 2)])
-def test_jaccard_components(docs, rows, width, percent, block):
+@pytest.mark.parametrize("width, percent, block, pivots", [(3, 90, 250_000, 16), (5, 80, 100, 16), (5, 80, 100, 1)])
+def test_jaccard_components(docs, rows, width, percent, block, pivots, monkeypatch):
+    monkeypatch.setattr(jaccard, "PIVOTS", pivots)
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
