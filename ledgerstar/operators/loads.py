@@ -101,24 +101,24 @@ def upsert_partitions(changes: DataFrame, table: PartitionedTable,
 
 
 def staged_upsert(changes: DataFrame, table: VersionedTable | PartitionedTable,
-                  keys: list[str] | str = FACT_KEY, tag: str | None = None) -> int:
+                  keys: list[str] | str = FACT_KEY, tag: str | None = None, merge=None) -> int:
     """Upsert through a staging table: write the change set to a new staging folder inside the
     table's folder, merge the stage into the current version (or take the stage as the table
     when it is missing), commit the result as a new version and remove the stage, also when
-    a step fails. Returns the committed version."""
+    a step fails. ``merge`` is as in upsert_partitions. Returns the committed version."""
     spark = changes.sparkSession
     stage_path = f"{table.path}/_stage-{uuid.uuid4().hex}"
     try:
         changes.write.mode("errorifexists").parquet(stage_path)
         stage = spark.read.schema(changes.schema).parquet(stage_path)
         if isinstance(table, PartitionedTable):
-            return upsert_partitions(stage, table, keys, tag)
+            return upsert_partitions(stage, table, keys, tag, merge)
         current = table.read()
         if current is None:
             order = table.schema.fieldNames() if table.schema else stage.columns
             result = stage.select(*order)
         else:
-            result = merge_upsert(current, stage, keys)
+            result = (merge or merge_upsert)(current, stage, keys)
         return table.replace(result, tag=tag)
     finally:
         remove_own_path(spark, stage_path)
@@ -128,13 +128,14 @@ def merge_latest(current: DataFrame, changes: DataFrame, keys: list[str] | str,
                  order_col: str) -> DataFrame:
     """Upsert that lets the newest delivery win: a change replaces the current row of its key
     unless the current row comes from a later ``order_col`` (an older batch arriving late never
-    undoes a newer one). ``changes`` must hold each key at most once."""
+    undoes a newer one). A current row without ``order_col`` counts as older. ``changes`` must hold
+    each key at most once; ``current`` may repeat keys."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     changes = changes.select(*current.columns)
     newer = changes.select(*keys, F.col(order_col).alias("_new"))
     kept = current.join(newer, keys, "left").where(
         F.col("_new").isNull() | (F.col(order_col) > F.col("_new"))).drop("_new")
-    older = current.select(*keys, F.col(order_col).alias("_old"))
+    older = current.groupBy(*keys).agg(F.max(order_col).alias("_old"))
     applied = changes.join(older, keys, "left").where(
         F.col("_old").isNull() | (F.col(order_col) >= F.col("_old"))).drop("_old")
     return kept.unionByName(applied)

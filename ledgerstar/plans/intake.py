@@ -19,8 +19,10 @@ from ledgerstar.operators.batching import (
 )
 from ledgerstar.operators.cleaning import cast_measures as cast_measures_of
 from ledgerstar.schemas import BATCH_COLUMN, DOUBLE_MEASURES, INT_MEASURES, TABLE_SCHEMAS
+from ledgerstar.session import new_workspace
 from ledgerstar.sources.csv_extract import extract_text_fields, header_fields
-from ledgerstar.sources.json_lines import line_errors, parse_landing_lines
+from ledgerstar.sources.json_lines import line_errors, parse_landing_lines, rejected_lines
+from ledgerstar.sources.lake import VersionedTable
 from ledgerstar.sources.tables import read_table
 
 RUN_INGESTED_AT = "2026-05-07 00:00:00"
@@ -35,9 +37,12 @@ def landing_records(spark: SparkSession, root: str) -> DataFrame:
     return parse_landing_lines(_lines(spark, root, "landing_lines"))
 
 
-def landing_line_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Blank, unparsable and off-schema landing lines with their reasons."""
-    return line_errors(_lines(spark, root, "landing_lines"))
+def landing_line_errors(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """Blank, unparsable and off-schema landing lines with their reasons. The lines themselves are
+    kept verbatim in the table ``quarantine`` of the workspace, for follow-up."""
+    quarantine = VersionedTable(spark, f"{workspace or new_workspace(spark, 'line-errors')}/quarantine")
+    quarantine.replace(rejected_lines(_lines(spark, root, "landing_lines")))
+    return line_errors(quarantine.read())
 
 
 def trim_headers(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,14 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def calendar_activity(spark: SparkSession, root: str, start: str = CALENDAR_START,
+                      end: str = CALENDAR_END) -> DataFrame:
+    """The calendar with the number of published transactions on each day, 0 on silent days."""
+    per_day = _fact(spark, root, ["date_key"]).groupBy("date_key").agg(
+        F.count(F.lit(1)).alias("transactions"))
+    return dim_date(spark, start, end).join(per_day, "date_key", "left").fillna(0, ["transactions"])
+
+
 def approx_distinct_accounts_per_day(spark: SparkSession, root: str,
                                      lg_config_k: int = 14) -> DataFrame:
     """Per non-NULL date key, an HLL sketch estimate of distinct accounts (relative standard

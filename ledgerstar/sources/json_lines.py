@@ -133,10 +133,9 @@ def split_by_quality(lines: DataFrame, line_col: str = "line", file_col: str = "
     return raw, bad
 
 
-def line_errors(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Every blank, unparsable or off-schema line with its reasons, one row per
-    (file_name, line_no, reason). Reasons: blank, not_json, type_mismatch, missing_field,
-    extra_field; a line may have several."""
+def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every blank, unparsable or off-schema line, verbatim, once for each reason: blank, not_json,
+    type_mismatch, missing_field, extra_field."""
     analysed = analyse_lines(lines, line_col)
     reasons = F.filter(
         F.array(
@@ -148,10 +147,13 @@ def line_errors(lines: DataFrame, line_col: str = "line") -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return (
-        analysed.select("file_name", "line_no", F.explode(reasons).alias("reason"))
-        .distinct()
-    )
+    return analysed.select("file_name", "line_no", F.col(line_col).alias("line"),
+                           F.explode(reasons).alias("reason"))
+
+
+def line_errors(rejected: DataFrame) -> DataFrame:
+    """One row per (file_name, line_no, reason) of ``rejected_lines``."""
+    return rejected.select("file_name", "line_no", "reason").distinct()
 
 
 def json_scan_typed(spark: SparkSession, path: str, schema: T.StructType = LANDING_JSON_SCHEMA,

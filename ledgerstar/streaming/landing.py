@@ -20,7 +20,7 @@ from ledgerstar.operators import dimensions
 from ledgerstar.operators.cleaning import silver_clean
 from ledgerstar.operators.loads import merge_latest, staged_upsert, upsert_partitions
 from ledgerstar.plans.star import DIMENSIONS, Warehouse, fact_month, publish_dimension
-from ledgerstar.schemas import BATCH_COLUMN, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA
+from ledgerstar.schemas import BATCH_COLUMN, FACT_KEY, FACT_SCHEMA
 from ledgerstar.sources.json_lines import analyse_lines, parse_landing_lines, split_by_quality
 from ledgerstar.sources.lake import EpochTable, PartitionedTable
 
@@ -37,9 +37,10 @@ QUARANTINE_SCHEMA = T.StructType([
 LATEST_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
-def latest_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The latest-delivery state, stored by month of date key like the published fact."""
-    return PartitionedTable(spark, path, LATEST_SCHEMA, "month", fact_month())
+def latest_table(spark: SparkSession, path: str, base: str | None = None) -> PartitionedTable:
+    """The latest-delivery state, stored by month of date key like the published fact. Rows of a
+    ``base`` without batch numbers give way to any delivery."""
+    return PartitionedTable(spark, path, LATEST_SCHEMA, "month", fact_month(), base=base)
 
 
 def _newest_wins(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,18 +137,20 @@ def stream_incremental_star(spark: SparkSession, landing_dir: str, warehouse: Wa
                             max_files_per_trigger: int | None = None) -> None:
     """Keep the published star current from the landing stream: per micro-batch, rows without
     TransactionID go to quarantine, the dimensions gain new keys, then the fact is merged on
-    TransactionID and committed with the micro-batch id (a replay is skipped)."""
+    TransactionID and committed with the micro-batch id (a replay is skipped). The fact's files keep
+    each row's batch number, so that the highest batch wins in whatever order files arrive."""
+    published = warehouse.fact()
+    fact_table = latest_table(spark, published.path, published.base)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         tag = f"epoch-{epoch}"
-        fact_table = warehouse.fact()
         if fact_table.has_tag(tag):
             return
         raw, rejects, silver, changes = _latest_changes(batch)
         quarantine.append(rejects, epoch)
         for name, builder, key, _ in DIMENSIONS:
             publish_dimension(builder(silver), warehouse.dimension(name), key)
-        staged_upsert(changes.select(*FACT_COLUMNS), fact_table, FACT_KEY, tag=tag)
+        staged_upsert(changes, fact_table, FACT_KEY, tag=tag, merge=_newest_wins)
         silver.unpersist()
         raw.unpersist()
 

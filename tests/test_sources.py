@@ -4,7 +4,7 @@ import math
 
 from ledgerstar.plans import intake
 from ledgerstar.sources.csv_extract import csv_scan, extract_text_fields, trim_headers
-from ledgerstar.sources.json_lines import json_scan_typed, line_errors, parse_landing_lines
+from ledgerstar.sources.json_lines import json_scan_typed, line_errors, parse_landing_lines, rejected_lines
 from ledgerstar.sources.tables import read_table
 
 GOOD = ('{"TransactionID": "TX1", "AccountID": "AC1", "TransactionAmount": 10.5, '
@@ -47,7 +47,7 @@ def test_landing_line_reasons(spark):
     extra = GOOD[:-1] + ', "Note": "x"}'
     df = lines(spark, GOOD, "", "{broken", number_in_text, extra, "[1, 2]",
                GOOD.replace('"source": "bank_transactions", ', ""))
-    got = sorted((r["line_no"], r["reason"]) for r in line_errors(df).collect())
+    got = sorted((r["line_no"], r["reason"]) for r in line_errors(rejected_lines(df)).collect())
     assert got == [(2, "blank"), (3, "not_json"), (4, "type_mismatch"), (5, "extra_field"),
                    (6, "not_json"), (7, "missing_field")]
 

@@ -1,5 +1,6 @@
 import pytest
 
+from ledgerstar.plans.star import Warehouse
 from ledgerstar.schemas import BRONZE_SCHEMA
 from ledgerstar.sources.lake import EpochTable
 from ledgerstar.streaming.landing import (
@@ -7,6 +8,7 @@ from ledgerstar.streaming.landing import (
     daily_totals_of,
     latest_table,
     stream_daily_totals,
+    stream_incremental_star,
     stream_to_bronze,
 )
 
@@ -58,3 +60,15 @@ def test_resend_moves_amount_and_day(spark, tmp_path, landing):
     stream_daily_totals(spark, folder, latest, checkpoint)
     totals = sorted(tuple(r) for r in daily_totals_of(latest.read()).collect())
     assert totals == [(20240102, 1, 2.0), (20240103, 1, 5.0)]
+
+
+def test_highest_batch_wins_whatever_arrives_first(spark, tmp_path, landing):
+    folder, arrive = landing
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    quarantine = EpochTable(spark, f"{tmp_path}/quarantine", BRONZE_SCHEMA)
+    for batch in (2, 1, 3):
+        arrive(batch, record("T1", float(min(batch, 2)), "1/2/2024 10:00"), record(f"N{batch}", 9.0, "1/2/2024 10:00"))
+        stream_incremental_star(spark, folder, warehouse, f"{tmp_path}/checkpoint", quarantine, max_files_per_trigger=1)
+        rows = sorted((r["TransactionID"], r["TransactionAmount"]) for r in warehouse.fact().read().collect())
+        assert ("T1", 2.0) in rows
+    assert rows == [("N1", 9.0), ("N2", 9.0), ("N3", 9.0), ("T1", 2.0)]
