@@ -274,7 +274,8 @@ def joined_by_pivots(wording: DataFrame, percent: int, block: int) -> DataFrame:
     """Sets of regions of more than ``block`` shingles that links to pivots connect: (node, component)."""
     blocks = (wording.groupBy("region").agg(F.ceil(F.sum("size") / block).cast("int").alias("blocks"))
               .where("blocks > 1"))
-    large = wording.join(apart(blocks), "region")
+    # Dealt out evenly, or the groups below would stay where the join put them: a region in one task.
+    large = apart(wording.join(apart(blocks), "region"))
     pivots = (large.groupBy("region", "blocks", F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS)).alias("nth"))
               .agg(F.min("set_id").alias("set_id"), F.min_by("shingles", "set_id").alias("shingles")))
     met = (large.select("region", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"),
