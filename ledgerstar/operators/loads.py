@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators.joins import new_keys
 from ledgerstar.schemas import FACT_KEY
+from ledgerstar.session import cut_lineage
 from ledgerstar.sources.lake import AppendTable, PartitionedTable, VersionedTable, remove_own_path
 
 
@@ -30,7 +31,8 @@ def insert_only(incoming: DataFrame, table: AppendTable, key: str) -> bool:
     stored = table.read()
     members = incoming.where(F.col(key).isNotNull())
     fresh = members if stored is None else new_keys(members, stored, key)
-    fresh = fresh.select(*(table.schema.fieldNames() if table.schema else incoming.columns))
+    # Stored first: the test below and the append would each compute the members anew.
+    fresh = cut_lineage(fresh.select(*(table.schema.fieldNames() if table.schema else incoming.columns)))
     if fresh.isEmpty():
         return False
     table.append(fresh)
