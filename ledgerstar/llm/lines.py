@@ -30,36 +30,56 @@ def line_spread(lines: DataFrame, min_sites: int) -> DataFrame:
             .union(exact.where(F.col("sites") >= min_sites).select("line")))
 
 
+def copied_lines(shared: DataFrame) -> DataFrame:
+    """``shared`` lines (line, site, around) with ``copied``: whether the same lines surround a
+    line in at least half of its places. It then came along with a longer text that was copied."""
+    places = (shared.select("line", "around", "site").distinct()
+              .groupBy("line", "around").agg(F.count(F.lit(1)).alias("sites"))
+              .groupBy("line").agg((2 * F.max("sites") >= F.sum("sites")).alias("copied")))
+    return shared.join(apart(places), "line")
+
+
 def drop_boilerplate(docs: DataFrame, min_sites: int = 5, min_words: int = 4,
                      site: str = "source") -> DataFrame:
     """``docs`` (doc_id, text and the column that names the site) without cross-site boilerplate,
     plus ``n_lines`` and ``n_removed``.
 
-    A line is compared without outer white space; lines under ``min_words`` words stay. A text
-    whose words would go by more than half is a copy of other documents rather than a page with
-    boilerplate, and stays whole: that is for near-duplicate removal to settle. Every input row
-    is returned once. A null text stays null with 0 lines; a null site counts as no site.
+    A line is compared without outer white space; lines under ``min_words`` words stay. Shared
+    lines that stand in ever different surroundings go, whatever their share of the text. Those
+    with the same surroundings nearly everywhere go too, unless they make up more than half of
+    the other words: such a text is a copy of other documents, which near-duplicate removal has
+    to settle. So is a text of nothing but shared lines; it stays whole. Every input row is
+    returned once. A null text stays null with 0 lines; a null site counts as no site.
     """
     key = F.xxhash64("doc_id", "text")
-    split = docs.select(key.alias("doc"), F.col(site).cast("string").alias("site"),
-                        F.posexplode(F.split("text", "\n")).alias("at", "words"))
-    words = F.regexp_count("words", F.lit(r"\S+"))
-    lines = stored(split.select("doc", "site", "at", words.alias("n_words"),
-                                F.xxhash64(F.trim(F.regexp_replace("words", r"^\s+|\s+$", ""))).alias("line")),
-                   "lines")
-    counted = lines.where(F.col("n_words") >= min_words)
-    spread = apart(line_spread(counted.select("line", "site"), min_sites))
-    total = lines.groupBy("doc").agg(F.sum("n_words").alias("total"))
-    gone = (counted.dropDuplicates(["doc", "at"]).join(spread, "line").groupBy("doc")
-            .agg(F.collect_list("at").alias("gone"), F.sum("n_words").alias("lost")))
-    gone = apart(gone.join(total, "doc").where("2 * lost <= total")
-                 .select(F.col("doc").alias("_doc"), F.col("gone").alias("_gone")))
-
     cut = F.split("text", "\n")
+    filled = F.filter(F.transform(cut, lambda line, i: F.struct(
+        i.alias("at"), F.regexp_count(line, F.lit(r"\S+")).alias("n_words"),
+        F.xxhash64(F.trim(F.regexp_replace(line, r"^\s+|\s+$", ""))).alias("line"))),
+        lambda line: line["n_words"] > 0)
+    hashes = F.col("filled.line")
+    # Each line beside the one before it (0 at the start) and the one after it (null at the end).
+    beside = F.arrays_zip(F.col("filled").alias("own"), F.concat(F.array(F.lit(0).cast("bigint")), hashes).alias("before"),
+                          F.slice(hashes, F.lit(2), F.greatest(F.size(hashes), F.lit(0))).alias("after"))
+    lines = stored(docs.select(key.alias("doc"), F.col(site).cast("string").alias("site"), filled.alias("filled"))
+                   .select("doc", "site", F.explode(beside).alias("x")).where("x.own is not null")
+                   .select("doc", "site", "x.own.*", F.xxhash64("x.before", "x.after").alias("around"))
+                   .where(F.col("n_words") >= min_words), "lines")
+    spread = apart(line_spread(lines.select("line", "site"), min_sites))
+    shared = copied_lines(stored(lines.join(spread, "line"), "shared-lines")).dropDuplicates(["doc", "at"])
+    of = lambda copied, value: F.when(F.col("copied") == copied, F.col(value))
+    found = apart(shared.groupBy(F.col("doc").alias("_doc")).agg(
+        F.collect_list(of(False, "at")).alias("_moving"), F.collect_list("at").alias("_shared"),
+        F.coalesce(F.sum(of(False, "n_words")), F.lit(0)).alias("_moving_words"),
+        F.coalesce(F.sum(of(True, "n_words")), F.lit(0)).alias("_copied_words")))
+
+    others = F.regexp_count("text", F.lit(r"\S+")) - F.col("_moving_words")
+    gone = (F.when(others == 0, None).when(2 * F.col("_copied_words") <= others, F.col("_shared"))
+            .when(F.size("_moving") > 0, F.col("_moving")))
     left = F.array_join(F.filter(cut, lambda _, i: ~F.array_contains("_gone", i)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.join(gone, key == F.col("_doc"), "left")
+    return (docs.join(found, key == F.col("_doc"), "left").withColumn("_gone", gone)
             .select(*(text.alias("text") if c == "text" else F.col(c) for c in kept),
                     F.when(F.col("text").isNull(), 0).otherwise(F.size(cut)).alias("n_lines"),
                     F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed")))

@@ -172,6 +172,18 @@ def test_boilerplate_lines(spark):
     assert got[20]["text"] == rows[8][1] and got[40]["text"] == notice and got[50]["text"] is None
 
 
+def test_boilerplate_that_fills_most_of_a_page(spark):
+    notice = "All pages of every site carry this long notice"
+    copy = [f"sentence {i} of an article that many sites print" for i in range(6)]
+    rows = [(i, f"own {i} words\n{notice}\nmore {i}", f"site{i}") for i in range(8)]
+    rows += [(20 + i, "\n".join(copy), f"site{i}") for i in range(8)]
+    rows += [(40, "\n".join([*copy, notice]), "site9")]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(got[i] == f"own {i} words\nmore {i}" for i in range(8))
+    assert all(got[i] == "\n".join(copy) for i in (*range(20, 28), 40))
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     scores = toxicity.toxicity_report(spark, folder).where("held_out")
