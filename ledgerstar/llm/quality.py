@@ -20,8 +20,10 @@ CHUNK = 4096
 # (texts of up to so many bytes, lowest and highest accepted ratio). Short texts carry the
 # frame's overhead and little shared wording, so their band lies higher.
 BANDS = ((256, 0.35, 1.10), (1024, 0.30, 0.80), (4096, 0.22, 0.72), (1 << 62, 0.15, 0.70))
-# A text is refused when more than this share of its chunks lies outside the band.
-BAD_CHUNKS = 0.5
+# A text is refused when more than this share of its chunks lies outside the band. Prose has no
+# such chunks, so a text of under 20 chunks is refused for one.
+BAD_CHUNKS = 0.05
+LEAST = 256  # a shorter rest is judged with the chunk before it: its ratio is mostly overhead
 
 SCHEMA = pa.schema([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
                     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()),
@@ -60,7 +62,8 @@ def judge() -> Callable[[bytes], tuple]:
         repeats = repeated_words(words)
         failed = len(words) < 50 or 100 * repeats > 50 * len(words)
         bad, ratio = outside(text) if text else (True, None)
-        chunks = [text[i:i + CHUNK] for i in range(0, len(text), CHUNK)]
+        starts = range(0, max(1, len(text) - LEAST + 1), CHUNK)
+        chunks = [text[i:None if i == starts[-1] else i + CHUNK] for i in starts]
         bad_chunks = sum(outside(c)[0] for c in chunks) if len(chunks) > 1 else int(bad)
         kept = not (failed or bad or bad_chunks > BAD_CHUNKS * len(chunks))
         return (len(words), len(text.translate(None, SPACES + LATER_BYTES)),

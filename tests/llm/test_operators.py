@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import itertools
 import random
@@ -138,6 +139,20 @@ def test_quality_counts():
     assert one(noise.encode())[7] > 0.5
 
 
+def test_bad_stretches_in_long_texts():
+    one = quality.judge()
+    rng = random.Random(4)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(3000)]
+    prose = lambda size: " ".join(rng.choices(words, k=size))[:size].encode()
+    chunk = quality.CHUNK
+    noise = lambda size: base64.b64encode(rng.randbytes(size))[:size]  # made up for this test
+    assert all(one(prose(10 * chunk + rest))[6] for rest in (0, 1, 20, 100, 300, 2000))
+    for bad in (1, 5):
+        assert not one(prose((10 - bad) * chunk) + noise(bad * chunk))[6]
+        assert not one(prose((10 - bad) * chunk) + (b"one phrase again and again " * 1000)[:bad * chunk])[6]
+    assert not one(prose(10 * chunk) + noise(2000))[6]
+
+
 def test_url_rules_and_spread(spark):
     pages = [(1, "http://A.example.net/en/x?q", None), (2, "http://net/", ""), (3, None, None), (4, "no host", None),
              (5, "http://bad.net/x", '<a href="http://fine.com/">'), (6, "http://points.com/", '<a href="http://bad.net/x">'),
