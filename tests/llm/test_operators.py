@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -126,6 +127,22 @@ def test_license_templates():
     assert scan(b"copyright a b c d e f g all rights reserved")[5] == ""
 
 
+def test_whole_licenses():
+    scan = licenses.scanner(licenses.TEMPLATES)
+    def wording(label):
+        text = next(t.wording for t in licenses.TEMPLATES if (t.label, t.certainty) == (label, 1.0))
+        return re.sub(r"\{\d+\}", "some holder", re.sub(r"\[[^\]]*\] ?", "", text))
+    for label in ("mit", "isc", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause"):
+        text = wording(label)
+        assert scan(text.encode())[5:] == (label, 1.0)
+        style = label.split("-")[0] + "-style"
+        for changed in (text.replace("copyright notice", "notice", 1), text[:400]):
+            assert scan(changed.encode())[5:] == (style, 0.6)
+    added = wording("mit").replace("the software is provided", "the software shall be used for good the software is provided")
+    assert scan(added.encode())[5:] == ("mit-style", 0.6)
+    assert scan(wording("mit").replace("as is", "“as is”").encode())[5:] == ("mit", 1.0)
+
+
 def test_quality_counts():
     one = quality.judge()
     text = "a b c a b c é#\n\n x \n x \n x "
