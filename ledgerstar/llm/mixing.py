@@ -96,8 +96,8 @@ def mixed_documents(docs: DataFrame, ranges: int | None = None, **settings) -> D
     """The mix itself: the rows of ``docs`` it takes, as often as it takes them, with the columns
     of ``docs``. A document taken in part is there when at least half of it is taken.
 
-    Rows are dealt out by range of virtual finish time and sorted by it, so that every file of
-    the output has the target proportions.
+    Rows are sorted by virtual finish time across all partitions, so that the files are in the
+    order of the mix and each has the target proportions.
     """
     mix = mix_sources(docs, **settings)
     size, whole = F.greatest("size", F.lit(1)), F.col("source_size") / F.col("target")
@@ -108,7 +108,7 @@ def mixed_documents(docs: DataFrame, ranges: int | None = None, **settings) -> D
     return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
             .withColumn("_again", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
             .withColumn("_finish", F.col("_finish") + F.col("_again") * F.col("_whole"))
-            .repartition(ranges, F.floor(F.col("_finish") * ranges))
+            .repartitionByRange(ranges, "_finish", "doc_id")
             .sortWithinPartitions("_finish", "doc_id").select(*docs.columns))
 
 

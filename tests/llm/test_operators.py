@@ -193,6 +193,16 @@ def test_mix_reaches_its_targets(docs, rows):
     assert mixing.targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 60, 2) == {"a": 20, "b": 40}
 
 
+def test_mixed_documents_are_in_order(spark):
+    rows = [(i, "word " * (1 + i % 7), f"s{i % 3}") for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    settings = {"budget": 0.6, "repeats": 1}
+    finish = {r["doc_id"]: r["virtual_finish"] for r in mixing.mix_sources(table, **settings).collect()}
+    parts = mixing.mixed_documents(table, ranges=4, **settings).rdd.glom().collect()
+    order = [(finish[r["doc_id"]], r["doc_id"]) for part in parts for r in part]
+    assert all(parts) and len(parts) == 4 and order == sorted(order)
+
+
 def test_boilerplate_lines(spark):
     notice = "All pages carry this notice"
     rows = [(i, f"{notice}\nown text number {i} which nobody else has written\nof", f"site{i}") for i in range(8)]
