@@ -23,3 +23,13 @@ def new_keys(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     new members."""
     stored = existing.select(key).where(F.col(key).isNotNull())
     return incoming.where(F.col(key).isNotNull()).join(stored, key, "left_anti")
+
+
+def lookup_values(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """``df`` with the other columns of ``dim``, which holds each non-NULL ``key`` once: no row is lost
+    or multiplied, and a NULL or unknown key gives NULLs.
+
+    The dimension is shuffled evenly first. A sort-merge join then shuffles both sides itself, which
+    lets adaptive execution split the rows of a frequent key.
+    """
+    return df.join(dim.hint("rebalance"), key, "left")

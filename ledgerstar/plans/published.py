@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.dates import CALENDAR_END, CALENDAR_START, key_of
+from ledgerstar.functions.dates import CALENDAR_END, CALENDAR_START, in_calendar, key_of
+from ledgerstar.operators.conforming import conform_keys
 from ledgerstar.operators.dimensions import dim_date
 from ledgerstar.operators.dimensions import one_member
+from ledgerstar.operators.joins import lookup_values
 from ledgerstar.sources.tables import read_table
 
 QUANTILE_ACCURACY = 10000
@@ -262,3 +264,32 @@ def out_of_calendar_dates(spark: SparkSession, root: str, start: str = CALENDAR_
                      F.col(f"{name}_min").alias("min_date_key"),
                      F.col(f"{name}_max").alias("max_date_key")) for name in cats]
     return one.select(F.explode(F.array(*rows)).alias("c")).select("c.*")
+
+
+def dashboard_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every published fact row with the values behind its keys, flat for a dashboard.
+
+    No row is lost or multiplied: a NULL or unknown key, or a day outside the calendar, gives NULL
+    values. The day's attributes follow from its key, so the calendar needs no join.
+    """
+    flat = _fact(spark, root)
+    for name, key in (("customer", "customer_key"), ("location", "location_key"),
+                      ("transaction_type", "transaction_type_key"), ("junk", "junk_key")):
+        flat = lookup_values(flat, one_member(read_table(spark, root, f"wh_dim_{name}"), key), key)
+    day = F.when(in_calendar("date_key"), F.try_to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    return flat.withColumn("date", day).select(
+        "TransactionID", "date", F.date_format("date", "EEEE").alias("day_name"),
+        F.dayofweek("date").isin(1, 7).alias("is_weekend"), "AccountID", "CustomerAge", "CustomerOccupation",
+        "Location", "TransactionType", "Channel", "MerchantID", "TransactionAmount", "TransactionDuration",
+        "AccountBalance", "LoginAttempts")
+
+
+def conform_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The published fact with one key for all spellings of a location, type, or channel and merchant,
+    so that every report counts them as one member."""
+    fact = _fact(spark, root)
+    for name, key, values in (("location", "location_key", ["Location"]),
+                              ("transaction_type", "transaction_type_key", ["TransactionType"]),
+                              ("junk", "junk_key", ["Channel", "MerchantID"])):
+        fact = conform_keys(fact, read_table(spark, root, f"wh_dim_{name}"), key, values)
+    return fact
