@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerstar.functions.dates import utc_date
 from ledgerstar.functions.parsing import batch_file_name, batch_no_from_path
@@ -18,11 +19,19 @@ from ledgerstar.operators.batching import (
     stamp_lineage as stamp_lineage_of,
 )
 from ledgerstar.operators.cleaning import cast_measures as cast_measures_of
-from ledgerstar.schemas import BATCH_COLUMN, DOUBLE_MEASURES, INT_MEASURES, TABLE_SCHEMAS
+from ledgerstar.schemas import (
+    BATCH_COLUMN,
+    DOUBLE_MEASURES,
+    INT_MEASURES,
+    LANDING_FIELDS,
+    LANDING_JSON_SCHEMA,
+    TABLE_SCHEMAS,
+)
 from ledgerstar.session import new_workspace
 from ledgerstar.sources.csv_extract import extract_text_fields, header_fields
 from ledgerstar.sources.json_lines import line_errors, parse_landing_lines, rejected_lines
 from ledgerstar.sources.lake import VersionedTable
+from ledgerstar.sources.layers import write_batch_files
 from ledgerstar.sources.tables import read_table
 
 RUN_INGESTED_AT = "2026-05-07 00:00:00"
@@ -77,6 +86,33 @@ def stamp_lineage(spark: SparkSession, root: str, ingested_at: str = RUN_INGESTE
         "file_name", "line_no", "source", "ingested_at", "batch_id")
 
 
+def land_extract(lines: DataFrame, landing: VersionedTable, ingested_at: str = RUN_INGESTED_AT) -> None:
+    """Cut the records of CSV extracts into typed JSON Lines batches stamped with their lineage, one
+    output named ``bank_batch_NNNN.json`` per batch, records in the extract's order. A rerun replaces
+    all outputs at once; readers see the old ones or the new ones."""
+    records = cast_measures_of(extract_text_fields(lines)).replace(float("nan"), None, DOUBLE_MEASURES)
+    records = records.withColumnRenamed("file_name", "_file").withColumnRenamed("line_no", "_line")
+    batched = stamp_lineage_of(assign_batches_of(records, ["_file", "_line"]), ingested_at)
+    named = batched.select(batch_file_name(BATCH_COLUMN).alias("file_name"), "_file", "_line",
+                           *[F.col(column).alias(key) for key, column, _ in LANDING_FIELDS])
+    landing.replace(named, save=lambda df, path: write_batch_files(df, path, "file_name", ["_file", "_line"]))
+
+
+def landed_records(landing: VersionedTable) -> DataFrame:
+    """The records of the current landing outputs, with the name of theirs as ``file_name``."""
+    schema = T.StructType([*LANDING_JSON_SCHEMA.fields, T.StructField("file_name", T.StringType())])
+    _, folder = landing.current()
+    rows = landing.spark.read.schema(schema).json(f"{landing.path}/{folder}")
+    return rows.select("file_name", *[F.col(f"`{key}`").alias(column) for key, column, _ in LANDING_FIELDS])
+
+
+def extract_to_landing(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
+    """The source extract as landing batches of 50 records, read back from their files."""
+    landing = VersionedTable(spark, f"{workspace or new_workspace(spark, 'landing')}/landing")
+    land_extract(_lines(spark, root, "extract_lines"), landing)
+    return landed_records(landing)
+
+
 def _total_batches(spark: SparkSession, root: str):
     """Scalar subquery: the highest batch number among landing file names."""
     files = _lines(spark, root, "landing_lines").select("file_name")

@@ -8,6 +8,8 @@ file with reordered columns still reads right.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,15 +76,35 @@ def trim_headers(df: DataFrame, aliases: dict[str, str] = HEADER_ALIASES) -> Dat
     return df.toDF(*[aliases.get(n, n) for n in names])
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def header_groups(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The files of a folder by the column names of their header, outer white space removed. Reads
+    every file's text once; only the headers and file names reach the caller."""
+    source = F.col("_metadata")
+    tops = (spark.read.text(path).where(source["file_block_start"] == 0)
+            .groupBy(source["file_path"].alias("file")).agg(F.first("value").alias("header")))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in tops.collect():
+        names = tuple(name.strip().strip('"').strip() for name in header.rstrip("\r").split(","))
+        groups.setdefault(names, []).append(file)
+    return [(list(names), sorted(files)) for names, files in sorted(groups.items())]
+
+
+def csv_scan(spark: SparkSession, path: str, columns: list[str] = SOURCE_COLUMNS) -> DataFrame:
     """Read CSV extracts with a header row: names trimmed, the 15 source fields typed (money as
-    double, counts as int; '25.0' reads as 25, 'NaN' as NaN, anything unfit as NULL)."""
-    raw = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    typed = cast_measures(trim_headers(raw))
-    return typed.select(*[c for c in SOURCE_COLUMNS if c in typed.columns])
+    double, counts as int; '25.0' reads as 25, 'NaN' as NaN, anything unfit as NULL).
+
+    Files may order their columns differently or lack some: each is read by its own header, and a
+    missing column is NULL. Columns that no file has are left out.
+    """
+    parts = []
+    for names, files in header_groups(spark, path):
+        plain = [HEADER_ALIASES.get(name, name) for name in names]
+        # Stray columns, repeated names included, are numbered so that they cannot clash.
+        schema = ", ".join(f"`{n}` string" if n in columns and n not in plain[:i] else f"`_{i}` string"
+                           for i, n in enumerate(plain))
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("header", True).csv(files)
+        parts.append(rows.select(*[c for c in columns if c in plain]))
+    if not parts:
+        return cast_measures(spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)))
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return cast_measures(whole).select(*[c for c in columns if c in whole.columns])

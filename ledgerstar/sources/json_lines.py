@@ -55,7 +55,10 @@ def analyse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "_blank": is_blank(line),
         "_keys": F.json_object_keys(line),
     })
-    one = F.variant_get("_array", "$[1]", "variant").isNull() & line.rlike(r"\}\s*$")
+    # A line that closes the bracket itself would not also fit into an object.
+    closed = F.when(line.contains("]"), F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull())
+    one = (F.variant_get("_array", "$[1]", "variant").isNull() & line.rlike(r"\}\s*$")
+           & F.coalesce(closed, ~line.contains("]")))
     parsed = parsed.withColumn("_v", F.when(one, F.variant_get("_array", "$[0]", "variant"))).drop("_array")
     parsed = parsed.withColumn(
         "_object", F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)))

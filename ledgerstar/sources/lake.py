@@ -15,6 +15,7 @@ only ever read, never written, so a published table can be taken over without co
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,15 +118,19 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.read() is not None
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> int:
+    def replace(self, df: DataFrame, tag: str | None = None,
+                save: Callable[[DataFrame, str], None] | None = None) -> int:
         """Write ``df`` as the next version and commit it (with an optional ``tag``); returns
         the version number. ``df`` may read the current version: it is never the folder being
-        written."""
+        written. ``save`` writes the version's folder in another form than plain Parquet."""
         cur = self.current()
         version = (cur[0] if cur else 0) + 1
         folder = f"v{version:010d}-{uuid.uuid4().hex}"
         out = df.select(*self.schema.fieldNames()) if self.schema is not None else df
-        out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        if save:
+            save(out, f"{self.path}/{folder}")
+        else:
+            out.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         (_one_row(self.spark, {"version": version, "folder": folder, "tag": tag}, COMMIT_SCHEMA)
          .write.mode("append").parquet(self.commit_log))
         return version

@@ -41,6 +41,20 @@ def jsonl_batch_sink(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) ->
     )
 
 
+def write_batch_files(df: DataFrame, path: str, name_col: str, order_by: list[str]) -> None:
+    """Write each batch as one JSON Lines output ``path/name_col=<name>`` whose lines follow
+    ``order_by``, which is not written. NULL fields are kept as explicit nulls."""
+    (
+        df.repartition(name_col)
+        .sortWithinPartitions(name_col, *order_by)
+        .drop(*order_by)
+        .write.mode("errorifexists")
+        .option("ignoreNullFields", False)
+        .partitionBy(name_col)
+        .json(path)
+    )
+
+
 def bronze_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> bool:
     """Append raw rows to the raw layer, partitioned by batch. Writes nothing, and returns
     False, when there are no rows. Stored batches are never rewritten."""

@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 import math
 
 from ledgerstar.plans import intake
@@ -129,3 +130,51 @@ def test_cast_measures_matches_a_plain_csv_reader(spark, data_dir):
                 assert want == have, (r["line"], col, want, have)
         checked += 1
     assert checked == len(got)
+
+
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("TransactionID,CustomerAge, IP Address ,Extra\nTX1,25.0,192.0.2.9,x\n")
+    (tmp_path / "b.csv").write_text('CustomerAge , TransactionID\r\n31,TX2\r\n"40","TX3, ""b"""\r\n')
+    (tmp_path / "c.csv").write_text("TransactionID,CustomerAge, IP Address ,Extra\nTX4,,,\n")
+    got = csv_scan(spark, str(tmp_path))
+    assert got.columns == ["TransactionID", "IPAddress", "CustomerAge"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("TX1", "192.0.2.9", 25), ("TX2", None, 31), ('TX3, "b"', None, 40), ("TX4", None, None)], key=str)
+
+
+def test_a_line_is_one_object_only(spark):
+    arrays = GOOD[:-1] + ', "Note": ["x", {"y": [1]}]}'
+    df = lines(spark, arrays, '{"TransactionID":"a"}],[{"x":1}', '{"TransactionID":"a"}},{"x":{}', GOOD + GOOD)
+    got = [r["TransactionID"] for r in parse_landing_lines(df).collect()]
+    assert got == ["TX1", None, None, None]
+
+
+def test_extract_becomes_landing_files(spark, data_dir, tmp_path):
+    """Every record of the extract, read with Python's csv module, in its batch and order."""
+    for folder in ("sf0.001", "odd"):
+        workspace = tmp_path / folder
+        got = intake.extract_to_landing(spark, f"{data_dir}/{folder}", str(workspace))
+        texts = {}
+        rows = sorted(map(tuple, read_table(spark, f"{data_dir}/{folder}", "extract_lines").collect()))
+        names, want = {}, []
+        for file, number, line in rows:
+            fields = next(csv.reader(io.StringIO(line.rstrip("\r"))), [])
+            if number == 1:
+                names[file] = [f.strip() for f in fields]
+                continue
+            record = dict(zip(names[file], (f or None for f in fields)))
+            batch = 1 + len(want) // 50
+            want.append((f"bank_batch_{batch:04d}.json", record["TransactionID"], record["Location"], record["IP Address"],
+                         f"BANK-BATCH-{batch:04d}"))
+        columns = ["file_name", "TransactionID", "Location", "IPAddress", "batch_id"]
+        assert sorted(map(tuple, got.select(columns).collect()), key=str) == sorted(want, key=str)
+        version, = (workspace / "landing").glob("v*")
+        for path in version.glob("file_name=*"):
+            part, = path.glob("*.json")
+            texts[path.name.split("=")[1]] = [json.loads(line) for line in part.read_text().splitlines()]
+        assert [(name, r["TransactionID"]) for name in sorted(texts) for r in texts[name]] == [w[:2] for w in want]
+        assert all(len(r) == 18 and (r["LoginAttempts"] is None or type(r["LoginAttempts"]) is int)
+                   and (r["AccountBalance"] is None or math.isfinite(r["AccountBalance"])) for t in texts.values() for r in t)
+        intake.extract_to_landing(spark, f"{data_dir}/{folder}", str(workspace))
+        assert got.count() == len(want) == intake.landed_records(
+            intake.VersionedTable(spark, str(workspace / "landing"))).count()
