@@ -6,6 +6,9 @@ pivots only tell documents apart that have something in common. The join therefo
 1. Regions. The space of shingles is cut into more parts than two linked sets can differ in, so
    linked sets agree on a whole part. Sets that share a part, directly or through others, form a
    region; no link leaves its region.
+   A passage that many documents share can chain unrelated ones into one region. So a large region
+   is cut up again: its own frequent shingles are looked up, and parts that hold nothing else no
+   longer connect its sets. This recurs as long as large regions shrink.
 2. Inside a region, pivots create Voronoi cells. By the triangle inequality only documents in a
    window around a cell can link with its members; they are joined with the cell, recursively.
 
@@ -18,11 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.frames import apart, connected_components, map_texts, read, stored
@@ -32,6 +36,7 @@ BLOCK = 250_000  # shingles of a region that one task compares with as many othe
 PIVOTS = 16      # sets of a large region that all others are compared with first
 SAMPLE = 10_000  # documents that common shingles are looked for in
 COMMON = 300_000
+SEEDS = 2  # ways to cut up the space of shingles
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -91,40 +96,68 @@ def size_classes(n: int, least: float) -> list[tuple[int, int]]:
     return [(i, parts(i)) for i in range(own, own + 3) if i == own or bound(i) <= reach]
 
 
-def signatures(shingles: np.ndarray, least: float, common: np.ndarray) -> np.ndarray:
-    """Hashes of the set's content in each part of the space of shingles.
+class Common:
+    """Shingles known to be frequent, with their counts; all others count as rare."""
 
+    def __init__(self, shingles: np.ndarray, counts: np.ndarray):
+        order = np.argsort(shingles)
+        self.shingles = np.append(shingles[order], np.uint64(2 ** 64 - 1))
+        self.counts = np.append(counts[order], 0)
+
+    def count(self, shingles: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.shingles, shingles)
+        return np.where(self.shingles[at] == shingles, self.counts[at], 0)
+
+
+def signatures(shingles: np.ndarray, least: float, common: Common) -> np.ndarray:
+    """Hashes of which linked sets share at least one.
+
+    The space of shingles is cut into parts, and a hash stands for the set's content in one of them.
     Sets that link agree on one part more than there are spare ones. They may agree on a part by
     having nothing in it but ``common`` shingles, which says little, so such weak parts are left
-    out. A set with more weak parts than spare ones is cut up anew with another seed as well; only
-    if that fails time after time are its weak parts used. So nothing is lost, whatever is common.
+    out. A set with more weak parts than spare ones is cut up anew with another seed as well. If
+    that fails too, it adds its rarest shingles, as many as two linked sets cannot both lack. So
+    nothing is lost, whatever is common.
     """
     found = []
-    rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    counts = common.count(shingles)
+    rare = counts == 0
     for size_class, parts in size_classes(len(shingles), least):
         spare = 1 + parts // 8
         total = parts + spare
-        for seed in range(6):
+        for seed in range(SEEDS):
             salt = np.full(1, (size_class + 1 << 40) + (seed + 1 << 32), np.uint64)
-            part = (mixed(shingles + salt * ODD) >> np.uint64(33)) % np.uint64(total)
-            sums = np.bincount(part.astype(np.int64), minlength=total)
+            part = ((mixed(shingles + salt * ODD) >> np.uint64(33)) % np.uint64(total)).astype(np.int64)
+            sums = np.bincount(part, minlength=total)
             filled = sums > 0
-            strong = np.bincount(part.astype(np.int64), weights=rare, minlength=total) > 0
+            strong = np.bincount(part, weights=rare, minlength=total) > 0
             order = np.argsort(part, kind="stable")
             content = np.zeros(total, np.uint64)
             starts = np.cumsum(sums) - sums
             content[filled] = np.add.reduceat(mixed(shingles * ODD)[order], starts[filled])
             hashes = mixed(content + mixed((np.arange(total, dtype=np.uint64) + salt) * ODD))
-            weak = total - np.count_nonzero(strong) > spare
-            found.append(hashes if weak and seed == 5 else hashes[strong])
-            if not weak:
+            found.append(hashes[strong])
+            if total - np.count_nonzero(strong) <= spare:
                 break
+        else:
+            rarest = np.lexsort((shingles, counts))[:len(shingles) - math.ceil(least * len(shingles) - 1e-9) + 1]
+            found.append(mixed(shingles[rarest] + np.full(1, size_class + 1, np.uint64) * ODD))
     return np.concatenate(found)
 
 
-def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles that at least 3 documents of a sample have, the most frequent first where there
-    are too many: at most ``COMMON`` hashes from ``SAMPLE`` documents."""
+def frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent shingles of each region in ``counts`` (region, shingle, n), at most
+    ``COMMON``; equally frequent ones are in together or not at all."""
+    by_count = Window.partitionBy("region").orderBy(F.desc("n"))
+    limits = (counts.groupBy("region", "n").agg(F.count(F.lit(1)).alias("shingles"))
+              .withColumn("so_far", F.sum("shingles").over(by_count)).where(F.col("so_far") <= COMMON)
+              .groupBy("region").agg(F.min("n").alias("limit")))
+    return counts.join(limits, "region").where("n >= limit").drop("limit")
+
+
+def common_shingles(docs: DataFrame, width: int) -> Common:
+    """Shingles that at least 3 documents of a sample have: at most ``COMMON`` hashes from ``SAMPLE``
+    documents. What the sample misses is found where it makes a region large."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
         for batch in batches:
@@ -137,12 +170,11 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     rows = (docs.join(F.broadcast(ids), "doc_id").select(F.col("text").cast("binary"))
             .mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toArrow())
-    found = rows.column("shingle").to_numpy().view(np.uint64)
-    return np.sort(found) if len(found) else np.zeros(1, np.uint64)
+            .where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+    return Common(rows.column("shingle").to_numpy().view(np.uint64), rows.column("n").to_numpy())
 
 
-def sign_sets(width: int, least: float, buckets: int, common: np.ndarray):
+def sign_sets(width: int, least: float, buckets: int, common: Common):
     """Documents -> signatures of their sets, dealt out to buckets; equal sets once a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
@@ -152,23 +184,26 @@ def sign_sets(width: int, least: float, buckets: int, common: np.ndarray):
                 found = shingles(text or b"")
                 if len(found):
                     sets.setdefault(set_id(found), found)
-            if not sets:
-                continue
-            signs = [signatures(found, least, common) for found in sets.values()]
-            ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signs])
-            sign = np.concatenate(signs)
-            to = (sign % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(to, kind="stable")
-            ends = np.searchsorted(to[order], np.arange(buckets + 1))
-            short = (sign >> np.uint64(32)).astype(np.uint32)
-            rows = [(int(b), short[part].tobytes(), ids[part].tobytes()) for b in np.flatnonzero(np.diff(ends))
-                    for part in [order[ends[b]:ends[b + 1]]]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                names=["bucket", "sign", "ids"])
+            if sets:
+                signs = [signatures(found, least, common) for found in sets.values()]
+                yield dealt_signs(np.fromiter(sets, np.int64, len(sets)), signs, buckets)
     return run
 
 
+def dealt_signs(ids: np.ndarray, signs: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Signatures of sets, packed into a row for each bucket."""
+    ids, sign = np.repeat(ids, [len(s) for s in signs]), np.concatenate(signs)
+    to = (sign % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    ends = np.searchsorted(to[order], np.arange(buckets + 1))
+    short = (sign >> np.uint64(32)).astype(np.uint32)
+    rows = [(int(b), short[part].tobytes(), ids[part].tobytes()) for b in np.flatnonzero(np.diff(ends))
+            for part in [order[ends[b]:ends[b + 1]]]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 3, (pa.int32(), pa.binary(), pa.binary()))],
+        names=["bucket", "sign", "ids"])
+
+
 def shared_signs(table: pa.Table) -> pa.Table:
     """A bucket's signatures -> pairs (a, b): each set with the smallest one that shares a part."""
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
@@ -181,6 +216,56 @@ def shared_signs(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
 
 
+def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sets of regions (region, shingles) -> how many of a batch's sets hold each shingle."""
+    for batch in batches:
+        region = batch.column(0).to_numpy()
+        sets = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
+        for own in np.unique(region):
+            shingles, n = np.unique(np.concatenate([sets[i] for i in np.flatnonzero(region == own)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), own)), pa.array(shingles), pa.array(n)],
+                                             names=["region", "shingle", "n"])
+
+
+def sign_region(least: float, buckets: int):
+    """A part of a region and the region's common shingles -> the sets' signatures without them."""
+    def run(sets: pa.Table, common: pa.Table) -> pa.Table:
+        listed = common["common"].combine_chunks().flatten()
+        known = Common(listed.field("shingle").to_numpy().view(np.uint64), listed.field("n").to_numpy())
+        # Regions differ in what they leave out, so each has signatures of its own.
+        salt = mixed(sets["region"].to_numpy()[:1].view(np.uint64))
+        signs = [mixed(signatures(np.frombuffer(s, np.uint64), least, known) + salt) for s in sets["shingles"].to_pylist()]
+        return pa.Table.from_batches([dealt_signs(sets["set_id"].to_numpy(), signs, buckets)] if signs else [], SIGNS)
+    return run
+
+
+def split_regions(wording: DataFrame, percent: int, block: int, buckets: int) -> DataFrame:
+    """Cut regions of more than ``block`` shingles up by signatures that leave out the region's own
+    common shingles, until that no longer makes them much smaller. Sets left without company go."""
+    parts, before = [], math.inf
+    while True:
+        large = stored(wording.groupBy("region").agg(F.sum("size").alias("total")).where(F.col("total") > block), "large-regions")
+        amount = large.agg(F.sum("total")).first()[0] or 0
+        if amount == 0 or amount > 0.9 * before:
+            return reduce(DataFrame.union, [*parts, wording])
+        before = amount
+        parts.append(wording.join(large, "region", "left_anti").select(*wording.columns))
+        rows = stored(apart(wording.join(apart(large), "region")), "large-sets")
+        counts = stored(rows.select("region", "shingles").mapInArrow(count_shingles, "region bigint, shingle bigint, n bigint")
+                        .groupBy("region", "shingle").agg(F.sum("n").alias("n")).where("n >= 3"), "shingle-counts")
+        common = frequent(counts).groupBy("region").agg(F.collect_list(F.struct("shingle", "n")).alias("common"))
+        pieces = F.ceil(F.col("total") / block).cast("int")
+        left = rows.select("region", F.pmod(F.xxhash64("set_id"), pieces).cast("int").alias("piece"), "set_id", "shingles")
+        right = common.join(large, "region").select("region", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), "common")
+        spread = lambda table: table.repartition(buckets, "region", "piece").groupBy("region", "piece")
+        shared = (spread(left).cogroup(spread(right))
+                  .applyInArrow(sign_region(percent / 100, buckets), "bucket int, sign binary, ids binary")
+                  .groupBy("bucket").applyInArrow(shared_signs, "a bigint, b bigint"))
+        found = connected_components(shared)
+        wording = stored(rows.join(apart(found), F.col("set_id") == F.col("node"))
+                         .select(F.col("component").alias("region"), *wording.columns[1:]), "regions")
+
+
 class Sets:
     """Shingle sets laid out one after the other, for distances from one of them to many."""
 
@@ -309,6 +394,7 @@ def deal_out(wording: DataFrame, joined: DataFrame, block: int) -> DataFrame:
                     (F.col("own") <= F.col("other")).alias("home"), "set_id", "shingles"))
 
 
+SIGNS = pa.schema([("bucket", pa.int32()), ("sign", pa.binary()), ("ids", pa.binary())])
 SIZES = pa.schema([("n_shingles", pa.int64()), ("set_id", pa.int64())])
 WORDING = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("shingles", pa.binary())])
 
@@ -350,6 +436,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     found = docs.join(members, F.col("doc_id") == F.col("id")).select(F.col("component").alias("doc_id"), "text")
     wording = stored(map_texts(found, load, WORDING).withColumnRenamed("doc_id", "region"), "regions")
+    wording = split_regions(wording, percent, block, buckets)
     joined = joined_by_pivots(wording, percent, block)
     links = (deal_out(wording, joined, block).groupBy("region", "i", "j")
              .applyInArrow(join_region(percent), "a bigint, b bigint").union(joined))

@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,6 +70,33 @@ def test_jaccard_components(docs, rows, width, percent, block, pivots, monkeypat
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_passages_do_not_chain_a_region(spark):
+    """Texts made of a few shared passages and some words of their own: linked only to their copies."""
+    rng = random.Random(9)
+    prose = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    passages = [prose(50) for _ in range(12)]
+    texts = []
+    for i in range(150):
+        own = prose(40)
+        texts.append([*own[:20], *passages[rng.randrange(12)], *own[20:], *passages[rng.randrange(12)]])
+        if i % 5 == 0:
+            texts.append([*texts[-1][:-1], "changed"])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.jaccard_components(table, 5, 80, 1500).collect()}
+    want = {i: i - 1 if t[-1] == "changed" else i for i, t in enumerate(texts)}
+    assert got == want
+    sets = [jaccard.shingler(5)(t.encode()) for _, t in rows]
+    wording = spark.createDataFrame([(1, jaccard.set_id(s), len(s), bytearray(s.tobytes())) for s in sets],
+                                    "region bigint, set_id bigint, size bigint, shingles binary")
+    regions = {r["set_id"]: r["region"] for r in jaccard.split_regions(wording, 80, 1500, 8).collect()}
+    assert max(Counter(regions.values()).values()) <= 10  # all 180 were one region
+    for i, first in want.items():
+        if i != first:
+            pair = [regions[jaccard.set_id(sets[k])] for k in (i, first)]
+            assert pair[0] == pair[1]
+
+
 @pytest.mark.parametrize("hot", [500, 1])
 def test_remove_repeats(docs, rows, hot):
     first = {}
