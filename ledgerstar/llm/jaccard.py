@@ -455,9 +455,10 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """One document of each group that ``jaccard_components`` finds, the one with the smallest
     doc_id, with all its columns. Repeated rows stay once; texts without words all stay."""
     groups = jaccard_components(docs, width, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_same", F.xxhash64("text")).dropDuplicates(["doc_id", "_same"]).select(*docs.columns))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("same"))
+    return (rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+            .dropDuplicates(["doc_id", "same"]).select("row.*"))
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:

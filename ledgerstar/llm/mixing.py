@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: f
     and ``seed``, so reruns agree; equal rows are interchangeable.
     """
     spark = docs.sparkSession
-    sized = stored(docs.select("doc_id", "source", F.coalesce(
+    sized = stored(docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sizes")
     # One row per source: the list of sources is configuration-sized, not document-sized.
     per_source = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
@@ -89,27 +89,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: f
               for k in range(repeats)]
     return queued.select("doc_id", "source", "size", "source_size", "target",
                          sum(served[1:], served[0]).alias("taken"),
-                         (F.col("finish") / F.col("target")).alias("virtual_finish"))
+                         F.try_divide("finish", "target").alias("virtual_finish"), "text_hash")
 
 
 def mixed_documents(docs: DataFrame, ranges: int | None = None, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs`` it takes, as often as it takes them, with the columns
-    of ``docs``. A document taken in part is there when at least half of it is taken.
+    of ``docs``. A document taken in part is there when at least half of it is taken. Rows with the
+    same doc_id, source and text are taken equally often, on average as often as the mix takes them;
+    a null doc_id is a value like others. Null and empty texts are not part of the mix.
 
     Rows are sorted by virtual finish time across all partitions, so that the files are in the
     order of the mix and each has the target proportions.
     """
     mix = mix_sources(docs, **settings)
-    size, whole = F.greatest("size", F.lit(1)), F.col("source_size") / F.col("target")
-    taken = (mix.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / size)).cast("int").alias("_times"),
-                                       F.min("virtual_finish").alias("_finish"), F.max(whole).alias("_whole"))
-             .where("_times > 0").withColumnRenamed("doc_id", "_id"))
+    taken = (mix.groupBy("doc_id", "source", "text_hash")
+             .agg(F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("times"),
+                  F.min("virtual_finish").alias("finish"), F.max(F.try_divide("source_size", "target")).alias("whole"))
+             .where("times > 0"))
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-            .withColumn("_again", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .withColumn("_finish", F.col("_finish") + F.col("_again") * F.col("_whole"))
-            .repartitionByRange(ranges, "_finish", "doc_id")
-            .sortWithinPartitions("_finish", "doc_id").select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("hash"))
+    same = (F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+            & (F.col("hash") == F.col("text_hash")))
+    return (rows.join(taken, same).withColumn("again", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+            .withColumn("finish", F.col("finish") + F.col("again") * F.col("whole"))
+            .repartitionByRange(ranges, "finish", "doc_id").sortWithinPartitions("finish", "doc_id").select("row.*"))
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,11 +49,12 @@ Lexicon = dict[str, tuple[str, float]]
 
 def letters(token: str) -> str:
     """A token without anything around its letters."""
-    while token and not token[0].isalpha():
-        token = token[1:]
-    while token and not token[-1].isalpha():
-        token = token[:-1]
-    return token
+    start, end = 0, len(token)
+    while start < end and not token[start].isalpha():
+        start += 1
+    while start < end and not token[end - 1].isalpha():
+        end -= 1
+    return token[start:end]
 
 
 class Symbols(dict):
@@ -223,7 +224,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """The rows of ``docs`` that are not predicted to be toxic, with all their columns."""
+    """The rows of ``docs`` that are not predicted to be toxic, with all their columns. Null and
+    empty texts stay; repeated rows share one verdict."""
     scorer = learn_scorer(docs, labels, sample)
 
     def verdict():

@@ -254,6 +254,42 @@ def test_boilerplate_that_fills_most_of_a_page(spark):
     assert all(got[i] == "\n".join(copy) for i in (*range(20, 28), 40))
 
 
+def test_footers_and_short_lines_go(spark):
+    footer = ["Follow us on all channels today", "Terms of use and privacy notice", "Made with care in our town", "Contact the editors by mail"]
+    rows = [(i, "\n".join([f"own {i} text of a short page", *footer, "Privacy policy", "}"]), f"site{i}") for i in range(30)]
+    rows += [(100 + i, f"page {i} has words\nPrivacy policy", "one") for i in range(3)] + [(200, "\n".join(footer), "site1")]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all(got[i] == f"own {i} text of a short page\n}}" for i in range(30))
+    assert got[101] == "page 1 has words" and got[200] == "\n".join(footer)
+
+
+def test_long_texts(spark):
+    """A token of 5 MB, and 100,000 lines half of which are shared."""
+    assert toxicity.letters("=" * 5_000_000 + "word" + "-" * 5_000_000) == "word"
+    shared = [f"line {i} that many sites have" for i in range(500)]
+    rows = [(i, "\n".join(x for k in range(50_000 if i == 0 else 500) for x in (f"own {i} {k} words here now", shared[(k + i) % 500])), f"s{i}")
+            for i in range(7)]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    first = got.where("doc_id = 0").first()
+    assert first["n_lines"] == 100_000 and first["n_removed"] == 50_000
+
+
+def test_clashing_columns_and_null_ids(spark):
+    rows = [(None if i % 4 == 0 else i, f"text number {i} " * (1 + i % 5), f"s{i % 3}", 1, 2, 3) for i in range(60)]
+    rows += [rows[1], (None, None, None, 1, 2, 3), (100, "", "s0", 1, 2, 3)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _doc int, _kept int, times int")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    cleaned = lines.drop_boilerplate(table)
+    assert cleaned.columns == [*table.columns, "n_lines", "n_removed"] and cleaned.count() == len(rows)
+    assert toxicity.drop_toxic(table, labels).count() == len(rows)
+    assert jaccard.drop_near_copies(table).columns == table.columns
+    mix = mixing.mixed_documents(table)
+    words = sum(len(r["text"].split()) for r in mix.collect())
+    taken = sum(r["taken"] for r in mixing.mix_sources(table).collect())
+    assert mix.columns == table.columns and abs(words - taken) <= 45  # three documents taken in part
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     scores = toxicity.toxicity_report(spark, folder).where("held_out")
