@@ -34,8 +34,9 @@ from ledgerstar.llm.frames import apart, connected_components, map_texts, read,
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLOCK = 250_000  # shingles of a region that one task compares with as many others
 PIVOTS = 16      # sets of a large region that all others are compared with first
-SAMPLE = 10_000  # documents that common shingles are looked for in
-COMMON = 300_000
+SAMPLE = 10      # common shingles are looked for in one of so many documents
+COMMON = 300_000  # common shingles that are told apart at most
+BUCKETS = 128    # groups of signatures at least; each holds those of 32 MB of text at most
 SEEDS = 2  # ways to cut up the space of shingles
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -156,8 +157,9 @@ def frequent(counts: DataFrame) -> DataFrame:
 
 
 def common_shingles(docs: DataFrame, width: int) -> Common:
-    """Shingles that at least 3 documents of a sample have: at most ``COMMON`` hashes from ``SAMPLE``
-    documents. What the sample misses is found where it makes a region large."""
+    """Shingles that several documents of a sample have, the ``COMMON`` most frequent at most. The
+    sample is a fixed share of all documents, so what counts as common does not depend on how many
+    there are. What it misses is found where it makes a region large."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
         for batch in batches:
@@ -167,10 +169,9 @@ def common_shingles(docs: DataFrame, width: int) -> Common:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)],
                                                  names=["shingle", "n"])
 
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = (docs.join(F.broadcast(ids), "doc_id").select(F.col("text").cast("binary"))
+    rows = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select(F.col("text").cast("binary"))
             .mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
+            .where("n >= 2").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
     return Common(rows.column("shingle").to_numpy().view(np.uint64), rows.column("n").to_numpy())
 
 
@@ -257,7 +258,8 @@ def split_regions(wording: DataFrame, percent: int, block: int, buckets: int) ->
         pieces = F.ceil(F.col("total") / block).cast("int")
         left = rows.select("region", F.pmod(F.xxhash64("set_id"), pieces).cast("int").alias("piece"), "set_id", "shingles")
         right = common.join(large, "region").select("region", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), "common")
-        spread = lambda table: table.repartition(buckets, "region", "piece").groupBy("region", "piece")
+        tasks = int(wording.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = lambda table: table.repartition(tasks, "region", "piece").groupBy("region", "piece")
         shared = (spread(left).cogroup(spread(right))
                   .applyInArrow(sign_region(percent / 100, buckets), "bucket int, sign binary, ids binary")
                   .groupBy("bucket").applyInArrow(shared_signs, "a bigint, b bigint"))
@@ -419,7 +421,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     sets = stored(map_texts(docs, measure, SIZES), "shingle-sets")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), total >> 25)
+    buckets = max(BUCKETS, total >> 25)
     common = common_shingles(docs, width)
     shared = (docs.select(F.col("text").cast("binary"))
               .mapInArrow(sign_sets(width, percent / 100, buckets, common), "bucket int, sign binary, ids binary")
