@@ -172,7 +172,8 @@ def scanner(templates: tuple[Template, ...]) -> Callable[[bytes], tuple]:
                     found = automaton.template
                     here.append(found)
                     score = max(score, found.certainty)
-                    if found.name_only:
+                    # Names are counted as the text has its words; quotes are no obstacle to a label.
+                    if found.name_only and (plain is words or automaton.accepts(words, at)):
                         places.append(at)
                         base.add(found.label)
             whole = [found for found in here if not found.opening]

@@ -155,6 +155,23 @@ def test_license_templates():
     assert scan(b"copyright a b c d e f g all rights reserved")[5] == ""
 
 
+def test_license_names_against_brute_force():
+    scan = licenses.scanner(licenses.TEMPLATES)
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choice(["MIT", "Apache", "license", "License", "general", "public", "é", "“", "”", "x"])
+                       + rng.choice([" ", " ", "-", "\n", ""]) for _ in range(rng.randint(0, 12)))
+        folded = re.sub("[A-Z]", lambda m: m[0].lower(), text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
+        found = [(i, label) for i in range(len(words)) for phrase, label in phrases.items()
+                 if tuple(words[i:i + len(phrase)]) == phrase]
+        places = [i for i, _ in found]
+        assert scan(text.encode())[:5] == (len(words), len(found), min(places, default=None), max(places, default=None),
+                                           ",".join(sorted({label for _, label in found})))
+    assert scan("“MIT License”".encode())[1] == 0 and scan("“MIT License”".encode())[5] == "mit"
+
+
 def test_whole_licenses():
     scan = licenses.scanner(licenses.TEMPLATES)
     def wording(label):
