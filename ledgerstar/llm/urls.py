@@ -44,26 +44,22 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Weighted links between hosts (src, dst, weight): links found in the pages' HTML, and a
-    link each way between a host and its parent domain, which answer for one another."""
-    found = (pages.select(F.col("host").alias("src"),
-                          F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), 1)))
-                          .alias("dst"))
-             .select("src", F.translate("dst", UPPER, LOWER).alias("dst"))
-             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    named = found.select("src").union(found.select("dst")).union(pages.select("host")).distinct()
-    parent = F.regexp_extract("src", r"^[^.]+\.(.+\..+)$", 1)
-    up = named.select("src", parent.alias("dst"), F.lit(1.0).alias("weight")).where("dst <> ''")
-    return (found.union(up).union(up.select("dst", "src", "weight"))
+    """Weighted links between hosts (src, dst, weight) found in the pages' HTML. Subdomains are hosts
+    of their own: under a shared domain they may belong to strangers."""
+    return (pages.select(F.col("host").alias("src"),
+                         F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), 1)))
+                         .alias("dst"))
+            .select("src", F.translate("dst", UPPER, LOWER).alias("dst"))
             .where("src <> dst and src <> '' and dst <> ''")
-            .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Trust and distrust of each host after ``steps`` rounds: (host, trust, distrust).
+def propagate(links: DataFrame, seeds: DataFrame, damping: float, settled: float) -> DataFrame:
+    """Trust and distrust of each host: (host, trust, distrust).
 
     ``seeds`` (kind, host, seed) holds both kinds' start weights, each kind summing to 1. Both
-    spread in one pass, distrust over the reversed links.
+    spread in one pass, distrust over the reversed links. Every round passes on what arrived in the
+    one before, until nothing does or less than ``settled`` is left on its way.
     """
     edges = (links.select(F.lit("trust").alias("kind"), F.col("src").alias("host"),
                           F.col("dst").alias("to"), "weight")
@@ -72,23 +68,30 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float, steps: int) ->
     edges = stored(edges.join(apart(total), ["kind", "host"])
                    .select("kind", "host", "to", (F.col("weight") / F.col("total")).alias("share")),
                    "host-links")
-    rank = seeds.withColumnRenamed("seed", "rank")
-    for _ in range(steps):
-        passed = edges.join(rank, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
-        kept = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
-        rank = cut_lineage(passed.union(kept).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+    arrived = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
+    ranks = arrived
+    while True:
+        arrived = cut_lineage(edges.join(arrived, ["kind", "host"])
+                              .select("kind", F.col("to").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
+                              .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        left = arrived.groupBy("kind").agg(F.sum("rank").alias("left")).agg(F.max("left")).first()[0] or 0
+        ranks = ranks.union(arrived)
+        if left < settled * (1 - damping):
+            break
     score = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
-    return rank.groupBy("host").agg(score("trust").alias("trust"), score("distrust").alias("distrust"))
+    return ranks.groupBy("host").agg(score("trust").alias("trust"), score("distrust").alias("distrust"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
-                damping: float = 0.85, steps: int = 8, threshold: float = 0.5) -> DataFrame:
+                damping: float = 0.85, settled: float = 0.01, threshold: float = 0.5,
+                least: float = 0.01) -> DataFrame:
     """A verdict for every page of ``pages`` (page_id, url, html).
 
     One row per input row: page_id, host, path, the rule that fits (null without one) and the
     verdict. Without a rule a host is blocked when distrust makes up more than ``threshold`` of
-    its trust and distrust together, and allowed otherwise, unknown hosts included. A null url or
+    its trust and distrust together and reaches ``least`` of what a blocked host starts with on
+    average; it is allowed otherwise, unknown hosts included. So a link to a blocked site that many
+    others link to as well does not count for much. A null url or
     one without :// has an empty host and path and is allowed; null HTML has no links.
     """
     verdicts = dict(rules)
@@ -103,8 +106,10 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
     whole = seeds.groupBy("kind").agg(F.sum("pages").alias("whole"))
     seeds = cut_lineage(seeds.join(F.broadcast(whole), "kind")  # two rows at most
                         .select("kind", "host", (F.col("pages") / F.col("whole")).alias("seed")))
-    scores = propagate(host_links(parsed), seeds, damping, steps)
-    blocked = cut_lineage(scores.where(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")))
+    scores = propagate(host_links(parsed), seeds, damping, settled)
+    starts = seeds.where("kind = 'distrust'").count()
+    enough = F.col("distrust") >= least * (1 - damping) / max(starts, 1)
+    blocked = cut_lineage(scores.where(enough & (F.col("distrust") > threshold * (F.col("trust") + F.col("distrust"))))
                           .select("host", F.lit("block").alias("spread")))
     return (parsed.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled"))
             .join(blocked, "host", "left")

@@ -228,6 +228,18 @@ def test_url_rules_and_spread(spark):
     assert urls.filter_urls(table.limit(0)).count() == 0
 
 
+def test_distrust_reaches_far_but_not_neighbours(spark):
+    link = lambda host: f'<a href="http://{host}/">'
+    pages = [(i, f"http://h{i}.com/", link(f"h{i - 1}.com")) for i in range(1, 13)] + [(13, "http://h0.com/", link("bad.net"))]
+    pages += [(20, "http://bad.net/", None), (21, "http://spam.co.uk/", link("bad.net")), (22, "http://good.co.uk/", None),
+              (23, "http://bob.github.io/", link("bad.net")), (24, "http://alice.github.io/", link("good.co.uk"))]
+    pages += [(100 + i, f"http://fan{i}.com/", link("famous.net")) for i in range(300)] + [(99, "http://famous.net/", None)]
+    got = {r["page_id"]: r["verdict"] for r in urls.filter_urls(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i] == "block" for i in (*range(1, 14), 20, 21, 23, 99))
+    assert got[22] == got[24] == "allow" and all(got[100 + i] == "allow" for i in range(300))
+
+
 def test_mix_reaches_its_targets(docs, rows):
     got = mixing.mix_sources(docs).collect()
     assert len(got) == len(rows)
