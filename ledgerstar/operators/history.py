@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstar.operators.joins import apart
+
 DAY = 86_400
 
 
@@ -98,3 +100,54 @@ def monthly_closing(rows: DataFrame, key: str, time: str, item: str, value: str,
     return (months.withColumn("_until", until).withColumn("_at", F.explode(F.sequence("_month", "_until")))
             .select(key, month_of(F.col("_at")).alias("month"), F.when(own, F.col("_items")).otherwise(0).alias("items"),
                     F.col("_closing").alias("closing"), (~own).alias("carried")))
+
+
+def with_past(rows: DataFrame, key: str, time: str, amount: str, recent_seconds: int = DAY,
+              slice_days: int = 30) -> DataFrame:
+    """Add what each row's ``key`` did before: _last (seconds since the latest earlier row), _recent
+    and _recent_amount (number and sum of ``amount`` of the earlier rows at most ``recent_seconds``
+    before), _earlier and _earlier_amount (of all earlier rows).
+
+    Earlier means a strictly smaller ``time``; rows of the same second do not see each other. A slice
+    also gets a copy of the rows just before it, so ``recent_seconds`` must not exceed a slice.
+    """
+    size = slice_days * DAY
+    if recent_seconds > size:
+        raise ValueError("a slice must be at least as long as the recent past")
+    own = F.floor(F.col("_at") / size)
+    reaches_next = F.col("_at") >= (own + 1) * size - recent_seconds
+    copies = F.when(reaches_next, F.array(own, own + 1)).otherwise(F.array(own))
+    rows = (rows.withColumn("_at", F.unix_seconds(time)).withColumn("_own", own)
+            .withColumn("_slice", F.explode(copies)))
+    is_own = F.col("_own") == F.col("_slice")
+
+    in_slice = Window.partitionBy(key, "_slice").orderBy("_at")
+    before = in_slice.rangeBetween(Window.unboundedPreceding, -1)
+    recent = in_slice.rangeBetween(-recent_seconds, -1)
+    slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (rows.where(is_own).groupBy(key, "_slice")
+              .agg(F.max("_at").alias("_end"), F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_sum"))
+              .select(key, "_slice", F.max("_end").over(slices).alias("_end"),
+                      F.coalesce(F.sum("_n").over(slices), F.lit(0)).alias("_n"),
+                      F.coalesce(F.sum("_sum").over(slices), F.lit(0.0)).alias("_sum")))
+    seen = rows.withColumns({
+        "_before": F.max("_at").over(before),
+        "_recent": F.count(F.lit(1)).over(recent),
+        "_recent_amount": F.coalesce(F.sum(amount).over(recent), F.lit(0.0)),
+        "_own_n": F.count(F.when(is_own, 1)).over(before),
+        "_own_sum": F.coalesce(F.sum(F.when(is_own, F.col(amount))).over(before), F.lit(0.0)),
+    }).where(is_own)
+    return (seen.join(apart(totals), [key, "_slice"])
+            .withColumns({"_last": F.col("_at") - F.coalesce("_before", "_end"),
+                          "_earlier": F.col("_own_n") + F.col("_n"),
+                          "_earlier_amount": F.col("_own_sum") + F.col("_sum")})
+            .drop("_own", "_slice", "_before", "_own_n", "_own_sum", "_end", "_n", "_sum"))
+
+
+def with_first_use(rows: DataFrame, key: str, time: str, value: Column, out: str) -> DataFrame:
+    """Add ``out``: whether no earlier row of the same ``key`` has this ``value``; NULL where the value
+    is NULL."""
+    rows = rows.withColumn("_value", value)
+    firsts = rows.where("_value is not null").groupBy(key, "_value").agg(F.min(time).alias("_first"))
+    return (rows.join(apart(firsts), [key, "_value"], "left")
+            .withColumn(out, F.col(time) == F.col("_first")).drop("_value", "_first"))

@@ -308,6 +308,7 @@ class BatchReplay:
     A backlog is cleaned in one pass and stored by batch. Applying a batch is then one small
     commit, an empty file named after it, so the number of commits may follow the backlog. Readers
     take each transaction from its highest committed batch, and from the base where no batch has it.
+    As the rows of every batch are kept, faulty batches can be withdrawn again.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame):
@@ -321,11 +322,36 @@ class BatchReplay:
     def commit(self, batch: int, run: str) -> None:
         create_empty(self.spark, f"{self.path}/commits/{batch:012d}@{run}")
 
+    def withdrawn(self) -> DataFrame:
+        """The batches that were withdrawn: batch_no."""
+        runs = [f"{self.path}/withdrawn/run={run}" for run in list_names(self.spark, f"{self.path}/withdrawals")]
+        if not runs:
+            return self.spark.createDataFrame([], "batch_no bigint")
+        return self.spark.read.schema("batch_no bigint").parquet(*runs).distinct()
+
+    def withdraw(self, batches: DataFrame) -> bool:
+        """Take faulty batches (``batch_no``) out of the fact, and never apply them again. Each of their
+        transactions returns to its highest remaining batch, or to its base rows. Returns whether any
+        batch was not withdrawn before.
+
+        The list is written first and counts from the moment an empty file names it: readers see all
+        batches withdrawn or none, and a run that stopped before that can be repeated.
+        """
+        fresh = batches.select(F.col(BATCH_COLUMN).cast("bigint")).distinct().join(self.withdrawn(), BATCH_COLUMN, "left_anti")
+        fresh = cut_lineage(fresh)
+        if fresh.isEmpty():
+            return False
+        run = uuid.uuid4().hex
+        fresh.coalesce(1).write.parquet(f"{self.path}/withdrawn/run={run}")
+        create_empty(self.spark, f"{self.path}/withdrawals/{run}")
+        return True
+
     def apply(self, bronze: DataFrame) -> int:
         """Apply the batches not committed yet in ascending order; returns how many. After a stop,
         the next call goes on with the first uncommitted one. A late lower batch is applied too,
-        without undoing newer rows."""
-        pending = bronze.join(self.committed(), BATCH_COLUMN, "left_anti")
+        without undoing newer rows; a withdrawn one is not."""
+        done = self.committed().select(BATCH_COLUMN).union(self.withdrawn())
+        pending = bronze.join(done, BATCH_COLUMN, "left_anti")
         batches = sorted(r[0] for r in pending.select(BATCH_COLUMN).distinct().collect())
         if not batches:
             return 0
@@ -338,12 +364,13 @@ class BatchReplay:
         return len(batches)
 
     def read(self) -> DataFrame:
-        """The fact with all committed batches applied."""
+        """The fact with all committed batches applied that were not withdrawn."""
         changes = read_if_exists(self.spark, f"{self.path}/changes")
         if changes is None:
             return self.base
         rest = [c for c in FACT_COLUMNS if c != FACT_KEY]
-        latest = (changes.join(self.committed(), [BATCH_COLUMN, "run"], "left_semi").groupBy(FACT_KEY)
+        valid = self.committed().join(self.withdrawn(), BATCH_COLUMN, "left_anti")
+        latest = (changes.join(valid, [BATCH_COLUMN, "run"], "left_semi").groupBy(FACT_KEY)
                   .agg(F.max_by(F.struct(*rest), BATCH_COLUMN).alias("_r")).select(FACT_KEY, "_r.*"))
         return merge_upsert(self.base, latest)
 

@@ -296,29 +296,22 @@ class PartitionedTable:
         return names if self.partition_col in names else names + [self.partition_col]
 
     def read_parts(self, parts: list[str]) -> DataFrame:
-        """Rows of the given partition folders, with the partition column. Each version folder
-        is read once, pruned to its listed partitions, so listing cost follows the number of
-        versions in the manifest rather than the number of partitions."""
+        """Rows of the given partition folders, with the partition column. All version folders are
+        read in one scan, pruned to the listed partitions, so a table of many runs needs no larger
+        plan than one of a single run."""
         extra = [] if self.partition_col in self.schema.fieldNames() else [
             T.StructField(self.partition_col, self.partition_type)]
         schema = T.StructType(self.schema.fields + extra + [
             T.StructField("version", T.StringType())])
         if not parts:
             return self.spark.createDataFrame([], schema).drop("version")
-        by_folder: dict[str, list] = {}
-        for p in parts:
-            by_folder.setdefault(p.split("/", 1)[0], []).append(self.value_of(p))
-        out = None
-        for folder, values in sorted(by_folder.items()):
-            col = F.col(self.partition_col)
-            present = [v for v in values if v is not None]
-            keep = col.isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                keep = keep | col.isNull()
-            df = (self.spark.read.schema(schema).option("basePath", self.path)
-                  .parquet(f"{self.path}/{folder}").where(keep))
-            out = df if out is None else out.unionByName(df)
-        return out.drop("version")
+        folders = sorted({p.split("/", 1)[0] for p in parts})
+        listed = [f"{p.split('/', 1)[0].split('=', 1)[1]}/{'' if self.value_of(p) is None else self.value_of(p)}"
+                  for p in parts]
+        part = F.concat("version", F.lit("/"), F.coalesce(F.col(self.partition_col).cast("string"), F.lit("")))
+        return (self.spark.read.schema(schema).option("basePath", self.path)
+                .parquet(*[f"{self.path}/{folder}" for folder in folders])
+                .where(part.isin(listed)).drop("version"))
 
     def read(self) -> DataFrame | None:
         """The current contents, else the base, else None (the table is missing)."""

@@ -7,8 +7,9 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerstar.operators.history import monthly_closing, versions, with_session
+from ledgerstar.operators.history import monthly_closing, versions, with_first_use, with_past, with_session
 
 START = dt.datetime(2024, 2, 28, 23, 30)
 
@@ -60,3 +61,23 @@ def test_months_without_rows_carry_the_balance(spark):
     assert sorted(map(tuple, got)) == [
         ("a", 202311, 2, 6.0, False), ("a", 202312, 0, 6.0, True), ("a", 202401, 0, 6.0, True),
         ("a", 202402, 1, -1.0, False), ("b", 201812, 1, 0.0, False)]
+
+
+@pytest.mark.parametrize("slice_days", [1, 3, 30])
+def test_past_looks_over_slices(spark, slice_days):
+    rng = random.Random(slice_days)
+    rows = [(rng.choice("aaab"), START + dt.timedelta(minutes=30 * rng.randrange(600)), float(rng.randrange(50)), i,
+             rng.choice(["x", "y", None])) for i in range(300)]
+    rows.append(("c", START, 1.0, -1, "x"))
+    table = spark.createDataFrame(rows, "key string, at timestamp, amount double, item int, what string").repartition(5)
+    found = with_past(table, "key", "at", "amount", slice_days=slice_days)
+    got = {r["item"]: r for r in with_first_use(found, "key", "at", F.col("what"), "new").collect()}
+    assert len(got) == len(rows)
+    for key, at, _, item, what in rows:
+        earlier = [r for r in rows if r[0] == key and r[1] < at]
+        recent = [r for r in earlier if at - r[1] <= dt.timedelta(days=1)]
+        row = got[item]
+        assert row["_last"] == (min((at - r[1]).total_seconds() for r in earlier) if earlier else None)
+        assert (row["_recent"], row["_recent_amount"]) == (len(recent), sum(r[2] for r in recent))
+        assert (row["_earlier"], row["_earlier_amount"]) == (len(earlier), sum(r[2] for r in earlier))
+        assert row["new"] == (None if what is None else all(r[4] != what for r in earlier))

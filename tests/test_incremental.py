@@ -3,6 +3,7 @@ import pytest
 from ledgerstar.plans import star
 from ledgerstar.schemas import BRONZE_SCHEMA, FACT_SCHEMA, LEDGER_SCHEMA
 from ledgerstar.sources.lake import AppendTable, EpochTable
+from ledgerstar.sources.tables import read_table
 from tests.rows import bronze, broken
 
 
@@ -106,3 +107,27 @@ def test_ordered_replay_resumes_after_a_stop(spark, tmp_path, monkeypatch):
         map(tuple, clean.read().collect()), key=str)
     amounts = {r[0]: r[6] for r in clean.read().collect()}
     assert amounts["T1"] == 1.5 and amounts["T9"] == 9.0
+
+
+def test_withdrawn_batches_leave_no_trace(spark, data_dir, tmp_path, monkeypatch):
+    root = f"{data_dir}/odd"
+    raw, stored = read_table(spark, root, "bronze_txn"), read_table(spark, root, "wh_fact_transactions")
+    faulty = [r[0] for r in raw.select("batch_no").distinct().orderBy("batch_no").limit(3).collect()]
+    rows = lambda replay: sorted(map(tuple, replay.read().collect()), key=str)
+
+    without = star.BatchReplay(spark, str(tmp_path / "without"), stored)
+    without.apply(raw.where(~raw.batch_no.isin(faulty)))
+    for name, steps in {"at-once": [faulty], "one-by-one": [[b] for b in reversed(faulty)]}.items():
+        replay = star.BatchReplay(spark, str(tmp_path / name), stored)
+        replay.apply(raw)
+        before = rows(replay)
+        with monkeypatch.context() as stopped:  # the list is written, but nothing names it yet
+            stopped.setattr(star, "create_empty", lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                replay.withdraw(spark.createDataFrame([(b,) for b in faulty], "batch_no bigint"))
+        assert rows(replay) == before
+        for step in steps:
+            assert replay.withdraw(spark.createDataFrame([(b,) for b in step], "batch_no bigint"))
+        assert not replay.withdraw(spark.createDataFrame([(b,) for b in faulty], "batch_no bigint"))
+        assert replay.apply(raw) == 0
+        assert rows(replay) == rows(without) != before
