@@ -25,14 +25,15 @@ RECOVERED_SCHEMA = T.StructType([T.StructField(FACT_KEY, T.StringType()), T.Stru
 @dataclass
 class InsertOnlyStar:
     """The published star as insert-only tables under ``root``, each on top of the stored table of
-    the folder ``stored``, and the log of recovered transactions."""
+    the folder ``stored`` (if any), and the log of recovered transactions."""
 
     spark: SparkSession
     root: str
-    stored: str
+    stored: str | None = None
 
     def _table(self, name: str, schema: T.StructType) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/{name}", schema, base=table_path(self.stored, f"wh_{name}"))
+        base = table_path(self.stored, f"wh_{name}") if self.stored else None
+        return AppendTable(self.spark, f"{self.root}/{name}", schema, base=base)
 
     def fact(self) -> AppendTable:
         return self._table("fact_transactions", FACT_SCHEMA)

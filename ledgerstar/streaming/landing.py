@@ -12,17 +12,21 @@ files that are there, in one or more micro-batches, and stops.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar.operators import dimensions
 from ledgerstar.operators.cleaning import silver_clean
-from ledgerstar.operators.loads import merge_latest, staged_upsert, upsert_partitions
-from ledgerstar.plans.star import DIMENSIONS, Warehouse, fact_month, publish_dimension
+from ledgerstar.operators.loads import insert_only, merge_upsert
+from ledgerstar.plans.recovery import InsertOnlyStar
+from ledgerstar.plans.star import DIMENSIONS
 from ledgerstar.schemas import BATCH_COLUMN, FACT_KEY, FACT_SCHEMA
 from ledgerstar.sources.json_lines import analyse_lines, parse_landing_lines, split_by_quality
-from ledgerstar.sources.lake import EpochTable, PartitionedTable
+from ledgerstar.sources.lake import EpochTable
+from ledgerstar.sources.tables import read_if_exists, table_path
 
 LANDING_GLOB = "bank_batch_*.json"
 
@@ -33,18 +37,42 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# The streaming state of the latest delivery per transaction: the fact plus its batch.
-LATEST_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+# One delivery of a transaction: its fact row, the batch it came in and the micro-batch that read it.
+DELIVERY_SCHEMA = T.StructType(FACT_SCHEMA.fields + [
+    T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("epoch_no", T.LongType())])
+
+
+class DeliveredFact:
+    """A fact kept as the deliveries of its transactions, on top of an optional read-only ``base``.
+
+    A micro-batch appends the rows it received and rewrites nothing. Readers take each transaction from
+    its highest batch (of a batch that was read twice, the later reading), and from the base where it
+    was never delivered, so neither a restart nor the order in which files arrive changes the result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
+        self.spark, self.base = spark, base
+        self.deliveries = EpochTable(spark, path, DELIVERY_SCHEMA)
+
+    def append(self, changes: DataFrame, epoch: int) -> bool:
+        """Add the fact rows of a micro-batch, once however often it is replayed."""
+        return self.deliveries.append(changes.withColumn("epoch_no", F.lit(epoch).cast("bigint")), epoch)
 
+    def read(self) -> DataFrame:
+        rest = [c for c in FACT_SCHEMA.fieldNames() if c != FACT_KEY]
+        newest = F.max_by(F.struct(*rest), F.struct(BATCH_COLUMN, "epoch_no"))
+        latest = self.deliveries.read().groupBy(FACT_KEY).agg(newest.alias("_r")).select(FACT_KEY, "_r.*")
+        stored = read_if_exists(self.spark, self.base, FACT_SCHEMA) if self.base else None
+        return latest if stored is None else merge_upsert(stored, latest)
 
-def latest_table(spark: SparkSession, path: str, base: str | None = None) -> PartitionedTable:
-    """The latest-delivery state, stored by month of date key like the published fact. Rows of a
-    ``base`` without batch numbers give way to any delivery."""
-    return PartitionedTable(spark, path, LATEST_SCHEMA, "month", fact_month(), base=base)
 
+@dataclass
+class StreamedStar(InsertOnlyStar):
+    """The published star as a stream keeps it: dimensions gain rows, the fact gains deliveries."""
 
-def _newest_wins(current: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    return merge_latest(current, changes, keys, BATCH_COLUMN)
+    def fact(self) -> DeliveredFact:
+        return DeliveredFact(self.spark, f"{self.root}/fact_transactions",
+                             table_path(self.stored, "wh_fact_transactions") if self.stored else None)
 
 
 def landing_lines_stream(spark: SparkSession, landing_dir: str,
@@ -105,20 +133,15 @@ def _latest_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame,
     return raw, rejects, silver, fact
 
 
-def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: PartitionedTable,
+def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: DeliveredFact,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Keep ``latest``, one row per TransactionID from its highest batch, current from the
     landing stream. A corrected re-send replaces the earlier delivery, moving its amount and
-    its day; an older batch arriving late never undoes a newer one. Each micro-batch rewrites
-    only the months it touches and commits one version tagged with its id, so a replay is
-    skipped."""
+    its day; an older batch arriving late never undoes a newer one."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch-{epoch}"
-        if latest.has_tag(tag):
-            return
         raw, _, silver, changes = _latest_changes(batch)
-        upsert_partitions(changes, latest, [FACT_KEY], tag=tag, merge=_newest_wins)
+        latest.append(changes, epoch)
         silver.unpersist()
         raw.unpersist()
 
@@ -131,26 +154,21 @@ def daily_totals_of(latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"), F.sum("TransactionAmount").alias("amount"))
 
 
-def stream_incremental_star(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
+def stream_incremental_star(spark: SparkSession, landing_dir: str, star: StreamedStar,
                             checkpoint: str,
                             quarantine: EpochTable,
                             max_files_per_trigger: int | None = None) -> None:
     """Keep the published star current from the landing stream: per micro-batch, rows without
-    TransactionID go to quarantine, the dimensions gain new keys, then the fact is merged on
-    TransactionID and committed with the micro-batch id (a replay is skipped). The fact's files keep
-    each row's batch number, so that the highest batch wins in whatever order files arrive."""
-    published = warehouse.fact()
-    fact_table = latest_table(spark, published.path, published.base)
+    TransactionID go to quarantine, the dimensions gain new keys, then the fact gains the delivered
+    rows. The fact comes last, and every step adds only what is not there yet, so a micro-batch can be
+    replayed after a stop at any point."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        tag = f"epoch-{epoch}"
-        if fact_table.has_tag(tag):
-            return
         raw, rejects, silver, changes = _latest_changes(batch)
         quarantine.append(rejects, epoch)
-        for name, builder, key, _ in DIMENSIONS:
-            publish_dimension(builder(silver), warehouse.dimension(name), key)
-        staged_upsert(changes, fact_table, FACT_KEY, tag=tag, merge=_newest_wins)
+        for name, members, key, _ in DIMENSIONS:
+            insert_only(members(silver), star.dimension(name), key)
+        star.fact().append(changes, epoch)
         silver.unpersist()
         raw.unpersist()
 

@@ -1,12 +1,12 @@
 import pytest
 
-from ledgerstar.plans.star import Warehouse
 from ledgerstar.schemas import BRONZE_SCHEMA
 from ledgerstar.sources.lake import EpochTable
 from ledgerstar.streaming.landing import (
     QUARANTINE_SCHEMA,
+    DeliveredFact,
+    StreamedStar,
     daily_totals_of,
-    latest_table,
     stream_daily_totals,
     stream_incremental_star,
     stream_to_bronze,
@@ -51,7 +51,7 @@ def test_stream_reads_each_file_once_across_restarts(spark, tmp_path, landing):
 
 def test_resend_moves_amount_and_day(spark, tmp_path, landing):
     folder, arrive = landing
-    latest = latest_table(spark, f"{tmp_path}/latest")
+    latest = DeliveredFact(spark, f"{tmp_path}/latest")
     checkpoint = f"{tmp_path}/checkpoint"
     arrive(1, record("T1", 1.0, "1/2/2024 10:00"), record("T2", 2.0, "1/2/2024 10:00"))
     stream_daily_totals(spark, folder, latest, checkpoint)
@@ -64,11 +64,13 @@ def test_resend_moves_amount_and_day(spark, tmp_path, landing):
 
 def test_highest_batch_wins_whatever_arrives_first(spark, tmp_path, landing):
     folder, arrive = landing
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    star = StreamedStar(spark, f"{tmp_path}/warehouse")
     quarantine = EpochTable(spark, f"{tmp_path}/quarantine", BRONZE_SCHEMA)
     for batch in (2, 1, 3):
         arrive(batch, record("T1", float(min(batch, 2)), "1/2/2024 10:00"), record(f"N{batch}", 9.0, "1/2/2024 10:00"))
-        stream_incremental_star(spark, folder, warehouse, f"{tmp_path}/checkpoint", quarantine, max_files_per_trigger=1)
-        rows = sorted((r["TransactionID"], r["TransactionAmount"]) for r in warehouse.fact().read().collect())
+        stream_incremental_star(spark, folder, star, f"{tmp_path}/checkpoint", quarantine, max_files_per_trigger=1)
+        rows = sorted((r["TransactionID"], r["TransactionAmount"]) for r in star.fact().read().collect())
         assert ("T1", 2.0) in rows
     assert rows == [("N1", 9.0), ("N2", 9.0), ("N3", 9.0), ("T1", 2.0)]
+    assert star.dimension("dim_customer").read().count() == 1
+    assert star.fact().deliveries.read().count() == 6  # each micro-batch wrote what it received
