@@ -1,5 +1,5 @@
-"""Shared steps of the text operators: reading tables, mapping whole texts through Python in
-Arrow batches, storing intermediate tables and finding connected components."""
+"""Shared steps of the text operators: reading tables and mapping whole texts through Python in
+Arrow batches."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.session import new_workspace
-
 DDL_TYPES = {pa.int64(): "bigint", pa.int32(): "int", pa.float64(): "double",
              pa.bool_(): "boolean", pa.string(): "string", pa.binary(): "binary"}
 
@@ -24,14 +22,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to a new folder under the shared checkpoint folder and read it back. Later
-    steps start from the files, so a lost executor costs only its own tasks."""
-    path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"`{field.name}` {DDL_TYPES[field.type]}" for field in schema)
 
@@ -67,45 +57,3 @@ def text_column(make: Callable[[], Callable[[bytes], object]], returns: str) ->
             yield texts.map(lambda text: judge(text or b""))
 
     return F.pandas_udf(run, returns)(F.col("text").cast("binary"))
-
-
-def apart(df: DataFrame) -> DataFrame:
-    """Shuffle an aggregated table once more, evenly. A join on it then shuffles both of its
-    sides itself, and only such joins let Spark split the tasks of a frequent key."""
-    return df.hint("rebalance")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Components of an undirected graph given as pairs (a, b): one row (node, component) for
-    each node that has a link to another one, ``component`` being its smallest node.
-
-    Alternates two steps until nothing changes: every node's larger neighbours are attached to
-    the smallest node around it, then its smaller neighbours are. The graph ends as stars whose
-    centres are the components' smallest nodes.
-    """
-    def smallest(pairs: DataFrame) -> DataFrame:
-        return apart(pairs.groupBy("node").agg(F.min("near").alias("least")))
-
-    def state(pairs: DataFrame) -> tuple:
-        checksum = F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))
-        return tuple(pairs.agg(F.count(F.lit(1)), checksum).first())
-
-    pairs = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
-                   .where("node > near").distinct(), "links")
-    before = state(pairs)
-    while before[0]:
-        both = pairs.union(pairs.select("near", "node"))
-        least = smallest(both).withColumn("least", F.least("least", "node"))
-        larger = stored(both.where("near > node").join(least, "node")
-                        .select(F.col("near").alias("node"), F.col("least").alias("near"))
-                        .distinct(), "larger")
-        least = smallest(larger)
-        pairs = stored(larger.join(least, "node").where("near > least")
-                       .select(F.col("near").alias("node"), F.col("least").alias("near"))
-                       .union(least.select("node", "least")).distinct(), "smaller")
-        after = state(pairs)
-        if after == before:
-            break
-        before = after
-    return (pairs.select("node", F.col("near").alias("component"))
-            .union(pairs.select("near", "near")).distinct())

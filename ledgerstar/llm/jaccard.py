@@ -29,7 +29,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import apart, connected_components, map_texts, read, stored
+from ledgerstar.llm.frames import map_texts, read
+from ledgerstar.operators.graphs import connected_components
+from ledgerstar.operators.joins import apart
+from ledgerstar.session import stored
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLOCK = 250_000  # shingles of a region that one task compares with as many others

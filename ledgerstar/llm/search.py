@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import ROWS, read, stored
+from ledgerstar.llm.frames import ROWS, read
+from ledgerstar.session import stored
 
 QUERY_BYTES = 4_000_000  # of query text searched for at a time
 # Digits, letters and all bytes above 127 belong to terms; other bytes separate them.

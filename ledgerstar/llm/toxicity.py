@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import map_texts, read, stored, text_column
+from ledgerstar.llm.frames import map_texts, read, text_column
+from ledgerstar.session import stored
 
 # At most so many labelled documents of each class are used to learn from.
 SAMPLE = 4000

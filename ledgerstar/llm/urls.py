@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import apart, read, stored
-from ledgerstar.session import cut_lineage
+from ledgerstar.llm.frames import read
+from ledgerstar.operators.joins import apart
+from ledgerstar.session import cut_lineage, stored
 
 # (host and path prefix, verdict). A rule holds for its host and all subdomains.
 RULES = (("net/", "block"), ("example.net/en/", "allow"),

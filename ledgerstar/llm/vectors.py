@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import apart, connected_components, read, stored
+from ledgerstar.llm.frames import read
+from ledgerstar.operators.graphs import connected_components
+from ledgerstar.operators.joins import apart
+from ledgerstar.session import stored
 
 PIVOTS = 16
 RING = 4096  # vectors in a ring at most
