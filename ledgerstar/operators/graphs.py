@@ -13,34 +13,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Components of an undirected graph given as pairs (a, b): one row (node, component) for
     each node that has a link to another one, ``component`` being its smallest node.
 
-    Alternates two steps until nothing changes: every node's larger neighbours are attached to
-    the smallest node around it, then its smaller neighbours are. The graph ends as stars whose
-    centres are the components' smallest nodes.
+    Alternates two steps until only stars are left, whose centres are the components' smallest nodes:
+    every node's larger neighbours are attached to the smallest node around it, then its smaller
+    neighbours are. Links that form stars from the start need no step at all.
     """
     def smallest(pairs: DataFrame) -> DataFrame:
         return apart(pairs.groupBy("node").agg(F.min("near").alias("least")))
 
-    def state(pairs: DataFrame) -> tuple:
-        checksum = F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))
-        return tuple(pairs.agg(F.count(F.lit(1)), checksum).first())
+    def only_stars(pairs: DataFrame) -> bool:
+        """Whether every node has a single link, to one that has no link to a smaller node."""
+        ends = pairs.select("node", F.lit(1).alias("up"), F.lit(0).alias("centre")).union(
+            pairs.select("near", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("centre").alias("centre")).where(
+            "up > 1 or up = 1 and centre = 1").agg(F.count(F.lit(1))).first()[0] == 0
 
     pairs = stored(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
                    .where("node > near").distinct(), "links")
-    before = state(pairs)
-    while before[0]:
+    while not only_stars(pairs):
         both = pairs.union(pairs.select("near", "node"))
         least = smallest(both).withColumn("least", F.least("least", "node"))
         larger = stored(both.where("near > node").join(least, "node")
-                        .select(F.col("near").alias("node"), F.col("least").alias("near"))
-                        .distinct(), "larger")
+                        .select(F.col("near").alias("node"), F.col("least").alias("near")), "larger")
         least = smallest(larger)
         pairs = stored(larger.join(least, "node").where("near > least")
                        .select(F.col("near").alias("node"), F.col("least").alias("near"))
                        .union(least.select("node", "least")).distinct(), "smaller")
-        after = state(pairs)
-        if after == before:
-            break
-        before = after
     return (pairs.select("node", F.col("near").alias("component"))
             .union(pairs.select("near", "near")).distinct())
 

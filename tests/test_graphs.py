@@ -1,32 +1,35 @@
-"""Groups of members that share things, against a plain-Python version."""
+"""Connected components against a plain union of sets, on made-up graphs."""
 
 from __future__ import annotations
 
 import random
 
-from ledgerstar.operators.graphs import groups_by_shared
+import pytest
 
+from ledgerstar.operators.graphs import connected_components
 
-def test_groups_stay_whole(spark):
-    rng = random.Random(5)
-    chain = [(f"c{i:03}", f"link{j}") for i in range(60) for j in (i, i + 1)]  # one long chain
-    hub = [(f"h{i:03}", "everyone") for i in range(200)]
-    mixed = [(f"m{rng.randrange(60):03}", f"thing{rng.randrange(60)}") for _ in range(70)]
-    uses = chain + hub + mixed + mixed[:9] + [("alone", "own"), ("Ärmel", "own2"), ("Zoe", "own2")]
-    group = {m: {m} for m, _ in uses}
-    things: dict[str, str] = {}
-    for member, thing in uses:
-        other = things.setdefault(thing, member)
-        if group[member] is not group[other]:
-            group[other] |= group[member]
-            for m in group[member]:
-                group[m] = group[other]
-    want = {m: (min(g), len(g), len({t for n, t in uses if n in g})) for m, g in group.items()}
-    table = spark.createDataFrame(uses, "who string, what string").repartition(4)
-    got = groups_by_shared(table, "who", "what").collect()
-    assert {r["who"]: tuple(r)[1:] for r in got} == want and len(got) == len(want)
-    assert want["c059"] == ("c000", 60, 61) and want["Ärmel"][0] == "Zoe"
+RNG = random.Random(11)
+GRAPHS = {
+    "no links": [],
+    "loops only": [(1, 1), (2, 2)],
+    "stars": [(0, i) for i in range(1, 30)] + [(i, 100) for i in range(101, 120)],
+    "stars around their largest node": [(50, i) for i in range(50)],
+    "a long chain": [(i, i + 1) for i in range(60)],
+    "a shuffled chain": list(zip(*[(order := RNG.sample(range(80), 80))[:-1], order[1:]])),
+    "random links, repeated and both ways": [(RNG.randrange(300), RNG.randrange(300)) for _ in range(170)] * 2,
+}
 
 
-def test_no_uses_give_no_groups(spark):
-    assert groups_by_shared(spark.createDataFrame([], "who string, what string"), "who", "what").isEmpty()
+@pytest.mark.parametrize("name", GRAPHS)
+def test_components(spark, name):
+    links, least = GRAPHS[name], {}
+    for a, b in links:
+        if a != b:
+            least.setdefault(a, a), least.setdefault(b, b)
+    for _ in least:
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    rows = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert len(rows) == len(least)
+    assert {r["node"]: r["component"] for r in rows} == least
