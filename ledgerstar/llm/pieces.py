@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.llm.frames import map_texts, read
 
 MARKER = "▁"
-# A task starts its table anew at this many chunks, which bounds its memory.
+# A task starts its table anew at this many chunks or bytes, which bounds its memory: a text without
+# spaces is a single chunk.
 TABLE_SIZE = 400_000
+TABLE_BYTES = 64 << 20
 
 SCHEMA = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                     ("decoded_sha256", pa.string())])
@@ -33,6 +35,7 @@ class ChunkTable(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.held = 0
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         crossing = [p for p in map(self.model.id_to_piece, range(self.model.get_piece_size()))
                     if MARKER in p.lstrip(MARKER)]
@@ -56,9 +59,11 @@ class ChunkTable(dict):
             text = chunk.replace(MARKER, " ")
         else:
             text = self.model.decode(ids)[self.lead_text:]
-        if len(self) >= TABLE_SIZE:
+        if len(self) >= TABLE_SIZE or self.held >= TABLE_BYTES:
             self.clear()
+            self.held = 0
         self[chunk] = entry = ",".join(map(str, own)), text.encode()
+        self.held += 4 * len(chunk) + len(entry[0]) + len(entry[1])
         return entry
 
 
