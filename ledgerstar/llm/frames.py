@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def ddl(schema: pa.Schema) -> str:
     return ", ".join(f"`{field.name}` {DDL_TYPES[field.type]}" for field in schema)
 
 
+def byte_slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, in order. Each has at most ``size`` bytes in a binary column, or one row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = done = 0
+    while start < batch.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(start, end - start)
+        start, done = end, int(ends[end - 1])
+
+
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]],
               schema: pa.Schema) -> DataFrame:
     """Apply a function to every whole text as UTF-8 bytes; a null text counts as empty.

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import map_texts, read
+from ledgerstar.llm.frames import byte_slices, map_texts, read
 from ledgerstar.operators.graphs import connected_components
 from ledgerstar.operators.joins import apart
 from ledgerstar.session import stored
@@ -39,7 +39,9 @@ BLOCK = 250_000  # shingles of a region that one task compares with as many othe
 PIVOTS = 16      # sets of a large region that all others are compared with first
 SAMPLE = 10      # common shingles are looked for in one of so many documents
 COMMON = 300_000  # common shingles that are told apart at most
-BUCKETS = 128    # groups of signatures at least; each holds those of 32 MB of text at most
+BUCKETS = 128    # groups of signatures at least; each holds those of 8 MB of text at most
+PART = 4 << 20   # bytes of texts or of sets that a task works on at a time
+SIGNED = 8       # blocks of a region that are signed together, with one copy of its common shingles
 SEEDS = 2  # ways to cut up the space of shingles
 ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -165,7 +167,7 @@ def common_shingles(docs: DataFrame, width: int) -> Common:
     there are. What it misses is found where it makes a region large."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, 0, PART)):
             found = [shingles(text or b"") for text in batch.column(0).to_pylist()]
             if found:
                 hashes, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -179,10 +181,10 @@ def common_shingles(docs: DataFrame, width: int) -> Common:
 
 
 def sign_sets(width: int, least: float, buckets: int, common: Common):
-    """Documents -> signatures of their sets, dealt out to buckets; equal sets once a batch."""
+    """Documents -> signatures of their sets, dealt out to buckets; equal sets once a part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingler(width)
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, 0, PART)):
             sets = {}
             for text in batch.column(0).to_pylist():
                 found = shingles(text or b"")
@@ -221,8 +223,8 @@ def shared_signs(table: pa.Table) -> pa.Table:
 
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets of regions (region, shingles) -> how many of a batch's sets hold each shingle."""
-    for batch in batches:
+    """Sets of regions (region, shingles) -> how many of a part's sets hold each shingle."""
+    for batch in (part for whole in batches for part in byte_slices(whole, 1, PART)):
         region = batch.column(0).to_numpy()
         sets = [np.frombuffer(s, np.int64) for s in batch.column(1).to_pylist()]
         for own in np.unique(region):
@@ -258,7 +260,7 @@ def split_regions(wording: DataFrame, percent: int, block: int, buckets: int) ->
         counts = stored(rows.select("region", "shingles").mapInArrow(count_shingles, "region bigint, shingle bigint, n bigint")
                         .groupBy("region", "shingle").agg(F.sum("n").alias("n")).where("n >= 3"), "shingle-counts")
         common = frequent(counts).groupBy("region").agg(F.collect_list(F.struct("shingle", "n")).alias("common"))
-        pieces = F.ceil(F.col("total") / block).cast("int")
+        pieces = F.ceil(F.col("total") / (SIGNED * block)).cast("int")
         left = rows.select("region", F.pmod(F.xxhash64("set_id"), pieces).cast("int").alias("piece"), "set_id", "shingles")
         right = common.join(large, "region").select("region", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"), "common")
         tasks = int(wording.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -424,7 +426,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
 
     sets = stored(map_texts(docs, measure, SIZES), "shingle-sets")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(BUCKETS, total >> 25)
+    buckets = max(BUCKETS, total >> 23)
     common = common_shingles(docs, width)
     shared = (docs.select(F.col("text").cast("binary"))
               .mapInArrow(sign_sets(width, percent / 100, buckets, common), "bucket int, sign binary, ids binary")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -97,6 +98,17 @@ def test_passages_do_not_chain_a_region(spark):
             assert pair[0] == pair[1]
 
 
+def test_large_batches_are_signed_in_parts(monkeypatch):
+    monkeypatch.setattr(jaccard, "PART", 100)
+    texts = [b"one two three four %d" % i for i in range(20)] + [None, b"x " * 200]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], names=["text"])
+    nothing = jaccard.Common(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    signed = [{i for ids in part.column("ids").to_pylist() for i in np.frombuffer(ids, np.int64).tolist()}
+              for part in jaccard.sign_sets(2, 0.8, 4, nothing)(iter([batch]))]
+    assert max(map(len, signed)) <= 5
+    assert set().union(*signed) == {jaccard.set_id(jaccard.shingler(2)(t)) for t in texts if t}
+
+
 @pytest.mark.parametrize("hot", [500, 1])
 def test_remove_repeats(docs, rows, hot):
     first = {}
