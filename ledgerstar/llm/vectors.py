@@ -2,8 +2,11 @@
 
 Angles between vectors are a metric. Every vector belongs to the cell of its nearest pivot, and a
 cell is cut into rings by the angle to it. By the triangle inequality, two rings can hold a linked
-pair only if their angles and the angle between their pivots allow it; a ring is sent to each such
+pair only if their angles and the angle between their pivots allow it; a ring meets each such
 partner, and the pairs of rings are joined independently of one another.
+
+Any two rings may be partners, so their number grows with the square of the vectors. The rings are
+therefore stored once and each task reads its partners from there: none is copied through a shuffle.
 """
 
 from __future__ import annotations
@@ -81,7 +84,7 @@ def join_rings(cosine: float, dtype: str):
     vector that they connect it with inside the pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(*(c.to_pylist() for c in batch.columns)):
+            for left, right in (tuple(c[row].as_py() for c in batch.columns) for row in range(batch.num_rows)):
                 same = right is None
                 a, b = left, left if same else right
                 ids = [np.frombuffer(x["ids"], np.int64) for x in (a, b)]
@@ -137,7 +140,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, pivots: int = PIVOTS,
         own = unit(np.array([v for v in sample if len(v) == size]))
         by_size[size] = cells, own
         between = angles(own, own)
-        gaps += [(cells + i, cells + j, float(between[i, j])) for i in range(len(own)) for j in range(len(own))]
+        gaps += [(cells + i, [None] * cells + row) for i, row in enumerate(between.tolist())]
         cells += len(own)
 
     count = distinct.count()
@@ -148,22 +151,20 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, pivots: int = PIVOTS,
                     .applyInArrow(rings(ring), "ring bigint, cell int, low double, high double, "
                                                "ids binary, copies binary, vectors binary"), "rings")
 
-    # Which rings can hold linked pairs: a join of their few figures over the pivots' angles.
+    # Which rings can hold linked pairs: each ring knows the angles from its pivot to all others.
     reach = math.acos(cosine) + 1e-6
-    gap = F.broadcast(spark.createDataFrame(gaps, "cell_a int, cell_b int, gap double"))
-    figures = lambda end: ringed.select(*(F.col(c).alias(f"{c}_{end}") for c in ("ring", "cell", "low", "high")))
-    pairs = (figures("a").join(gap, "cell_a").join(figures("b"), "cell_b")
-             .where((F.col("ring_a") <= F.col("ring_b"))
-                    & (F.col("gap") - F.col("high_a") - F.col("high_b") <= reach)
-                    & (F.col("low_a") - F.col("high_b") - F.col("gap") <= reach)
-                    & (F.col("low_b") - F.col("high_a") - F.col("gap") <= reach))
-             .select("ring_a", "ring_b"))
-    packed = lambda end: ringed.select(F.col("ring").alias(f"ring_{end}"),
-                                       F.struct("ids", "copies", "vectors").alias(end))
-    joined = (pairs.join(packed("a"), "ring_a").join(packed("b"), "ring_b")
+    gap = F.broadcast(spark.createDataFrame(gaps, "cell int, gaps array<double>"))
+    packed = lambda rows, end: rows.select(*(F.col(c).alias(f"{c}_{end}") for c in ("ring", "cell", "low", "high")),
+                                           F.struct("ids", "copies", "vectors").alias(end))
+    between = F.get("gaps", F.col("cell_b"))
+    near = ((F.col("ring_a") <= F.col("ring_b"))
+            & (between - F.col("high_a") - F.col("high_b") <= reach)
+            & (F.col("low_a") - F.col("high_b") - between <= reach)
+            & (F.col("low_b") - F.col("high_a") - between <= reach))
+    left = packed(ringed, "a").join(gap, F.col("cell_a") == F.col("cell"))
+    joined = (left.join(packed(ringed, "b").hint("shuffle_replicate_nl"), near)
               .select("a", F.when(F.col("ring_a") != F.col("ring_b"), F.col("b")).alias("b")))
-    found = stored(joined.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-                   .mapInArrow(join_rings(cosine, "f8" if double else "f4"), "id bigint, links bigint, to bigint"),
+    found = stored(joined.mapInArrow(join_rings(cosine, "f8" if double else "f4"), "id bigint, links bigint, to bigint"),
                    "vector-links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -16,6 +16,7 @@ import sentencepiece
 
 from ledgerstar.llm import (jaccard, licenses, lines, mixing, pieces, quality, repeats, toxicity,
                             urls, vectors)
+from ledgerstar.session import stored
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, node string, id int"
 
@@ -143,6 +144,19 @@ def test_link_vectors(spark):
         assert sorted(map(tuple, vectors.link_vectors(table, 0.95, pivots, ring).collect())) == want
 
 
+def test_rings_are_not_copied_for_each_partner(spark, monkeypatch):
+    plans = {}
+
+    def spy(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(vectors, "stored", spy)
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "vec_id bigint, embedding array<double>")
+    vectors.link_vectors(table, ring=2)
+    assert "Exchange hash" not in plans["vector-links"] and "Exchange Round" not in plans["vector-links"]
+
+
 def test_encoding_equals_the_library(docs, rows):
     model = pieces.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
