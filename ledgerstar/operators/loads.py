@@ -93,9 +93,8 @@ def upsert_partitions(changes: DataFrame, table: PartitionedTable,
         changed.distinct(), keys, "left_semi").select(part)
     arriving = changes.select(table.partition_expr.alias(part))
     touched = {r[0] for r in holders.union(arriving).distinct().collect()}
-    by_value = {table.value_of(p): p for p in parts}
-    keep = [p for v, p in by_value.items() if v not in touched]
-    rewrite = [p for v, p in by_value.items() if v in touched]
+    keep = [p for p in parts if table.value_of(p) not in touched]
+    rewrite = [p for p in parts if table.value_of(p) in touched]
     current = table.read_parts(rewrite).select(*table.schema.fieldNames())
     written = table.write_version(merge(current, changes, keys), version + 1)
     table.commit(version + 1, sorted(keep + written), tag)

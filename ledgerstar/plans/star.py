@@ -55,6 +55,7 @@ from ledgerstar.sources.lake import (
     create_empty,
     list_names,
 )
+from ledgerstar.sources.layers import batch_range
 from ledgerstar.sources.layers import bronze_append as append_raw
 from ledgerstar.sources.tables import read_if_exists, read_table, table_path
 
@@ -83,20 +84,20 @@ def ingest_landing(lines: DataFrame, raw: AppendTable) -> bool:
 
 
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The Silver history, partitioned by batch_no."""
-    return PartitionedTable(spark, path, SILVER_SCHEMA, BATCH_COLUMN, F.col(BATCH_COLUMN),
-                            partition_type=SILVER_SCHEMA[BATCH_COLUMN].dataType)
+    """The Silver history, partitioned by ranges of batch_no: batches are small, and a folder for
+    each would cost more than its rows. Single batches can still be replaced."""
+    return PartitionedTable(spark, path, SILVER_SCHEMA, "batch_range", batch_range(),
+                            partition_type=SILVER_SCHEMA[BATCH_COLUMN].dataType, unit=BATCH_COLUMN)
 
 
 def clean_to_silver(bronze: DataFrame, silver: PartitionedTable) -> dict[str, int]:
-    """Clean raw rows into the Silver history, partitioned by batch; a rerun replaces the
+    """Clean raw rows into the Silver history, partitioned by ranges of batches; a rerun replaces the
     batches it wrote (in the manifest; no file is deleted). Returns the rows before and after
     deduplication, observed during the write itself rather than by extra counting jobs."""
     before, after = Observation("raw_rows"), Observation("silver_rows")
     counted = bronze.observe(before, F.count(F.lit(1)).alias("rows"))
     cleaned = silver_clean(counted).observe(after, F.count(F.lit(1)).alias("rows"))
-    batches = {r[0] for r in bronze.select(BATCH_COLUMN).distinct().collect()}
-    silver.replace_partitions(cleaned, covers=batches)
+    silver.replace_partitions(cleaned, covers=bronze.select(BATCH_COLUMN))
     return {"rows_before": before.get["rows"], "rows_after": after.get["rows"]}
 
 
@@ -119,7 +120,7 @@ def bronze_append(spark: SparkSession, root: str, workspace: str | None = None)
 
 
 def bronze_to_silver(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
-    """Clean every raw row into the Silver history (partitioned by batch) and return it."""
+    """Clean every raw row into the Silver history (partitioned by ranges of batches) and return it."""
     ws = _workspace(spark, workspace, "bronze-to-silver")
     silver = silver_table(spark, f"{ws}/silver")
     clean_to_silver(read_table(spark, root, "bronze_txn"), silver)

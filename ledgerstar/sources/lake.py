@@ -256,12 +256,16 @@ class PartitionedTable:
     leaves no commit and readers keep the previous manifest; a stored ``base`` table is adopted
     as the starting contents and rewritten into partitions on the first upsert. The upsert
     itself is ledgerstar.operators.loads.upsert_partitions.
+
+    ``unit`` names the column whose values ``replace_partitions`` replaces one by one. It is the
+    partition column unless a partition holds a range of such values.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
                  partition_expr, base: str | None = None,
-                 partition_type: T.DataType = T.IntegerType()):
+                 partition_type: T.DataType = T.IntegerType(), unit: str | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.unit = unit or partition_col
         self.partition_col, self.partition_expr, self.base = partition_col, partition_expr, base
         self.partition_type = partition_type
 
@@ -349,11 +353,11 @@ class PartitionedTable:
         return version
 
     def replace_partitions(self, df: DataFrame, tag: str | None = None,
-                           covers: set | None = None) -> int:
-        """Replace the partitions present in ``df`` and keep all others: a rerun of the same
-        input commits the same contents again instead of adding a second copy. Nothing is
-        deleted; the replaced folders simply leave the manifest. ``covers`` names partition values
-        that ``df`` stands for although it may hold no row of them: they are replaced too."""
+                           covers: DataFrame | None = None) -> int:
+        """Replace the rows of each ``unit`` present in ``df`` and keep all others: a rerun of the
+        same input commits the same contents again instead of adding a second copy. Nothing is
+        deleted; the replaced folders simply leave the manifest. ``covers`` lists units that ``df``
+        stands for although it may hold no row of them: they are replaced too."""
         cur = self.current()
         version, parts = (cur[0], cur[1]) if cur else (0, [])
         if cur is None and self.base:
@@ -362,9 +366,17 @@ class PartitionedTable:
                 parts = self.write_version(stored, version + 1)
                 version += 1
         written = self.write_version(df, version + 1)
-        fresh = {self.value_of(p) for p in written} | (covers or set())
-        kept = [p for p in parts if self.value_of(p) not in fresh]
-        self.commit(version + 1, sorted(kept + written), tag)
+        if parts:
+            fresh = self.read_parts(written).select(self.unit)
+            if covers is not None:
+                fresh = fresh.union(covers.select(self.unit))
+            fresh = fresh.distinct()
+            value = F.col(self.unit) if self.unit == self.partition_col else self.partition_expr
+            touched = {r[0] for r in fresh.select(value).distinct().collect()}
+            old = self.read_parts([p for p in parts if self.value_of(p) in touched])
+            rest = old.join(fresh.withColumnRenamed(self.unit, "_unit"), F.col(self.unit).eqNullSafe(F.col("_unit")), "left_anti")
+            parts = [p for p in parts if self.value_of(p) not in touched] + self.write_version(rest, version + 1)
+        self.commit(version + 1, sorted(parts + written), tag)
         return version + 1
 
     def value_of(self, part: str) -> int | None:

@@ -9,11 +9,19 @@ tasks, rather than every task writing a small file into every partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar.schemas import BATCH_COLUMN
 
+RANGE = 1000  # batch numbers that share a partition
+
+
+def batch_range(batch_col: str = BATCH_COLUMN) -> Column:
+    """The storage partition of a batch: the first batch number of its range."""
+    return (F.floor(F.col(batch_col) / RANGE) * RANGE).cast("bigint")
+
 
 def rebalance_on(df: DataFrame, *cols: str) -> DataFrame:
     """Rows grouped by ``cols`` for a partitioned write; see the module notes."""

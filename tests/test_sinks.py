@@ -32,7 +32,17 @@ def test_silver_rerun_replaces_its_partitions(spark, tmp_path):
     again = clean_to_silver(raw, table)
     assert first == again == {"rows_before": 2, "rows_after": 2}
     assert table.read().count() == 2
-    assert sorted(p.rsplit("/", 1)[1] for p in table.current()[1]) == ["batch_no=1", "batch_no=2"]
+    assert sorted(p.rsplit("/", 1)[1] for p in table.current()[1]) == ["batch_range=0"]
     table.replace_partitions(silver_clean(bronze(spark, {"batch_no": 3, "TransactionID": "TX9"})))
     assert sorted(r["batch_no"] for r in table.read().collect()) == [1, 2, 3]
     assert table.read().columns == silver_clean(raw).columns
+
+
+def test_silver_folders_follow_ranges_and_single_batches_are_replaced(spark, tmp_path):
+    rows = [{"TransactionID": f"TX{n}", "batch_no": n} for n in (1, 2, 999, 1000, 2500)]
+    table = silver_table(spark, str(tmp_path / "silver"))
+    clean_to_silver(bronze(spark, *rows), table)
+    assert [p.rsplit("/", 1)[1] for p in table.current()[1]] == ["batch_range=0", "batch_range=1000", "batch_range=2000"]
+    clean_to_silver(bronze(spark, {"TransactionID": "TX-new", "batch_no": 2}), table)
+    found = sorted((r["batch_no"], r["TransactionID"]) for r in table.read().collect())
+    assert found == [(1, "TX1"), (2, "TX-new"), (999, "TX999"), (1000, "TX1000"), (2500, "TX2500")]
