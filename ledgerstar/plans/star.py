@@ -78,7 +78,7 @@ def _workspace(spark: SparkSession, workspace: str | None, label: str) -> str:
 
 def ingest_landing(lines: DataFrame, raw: AppendTable) -> bool:
     """Parse landing lines against the 18-field schema and append them to the raw layer,
-    partitioned by batch. A batch without rows adds nothing; returns whether anything was
+    partitioned by ranges of batches. A batch without rows adds nothing; returns whether anything was
     written."""
     return append_raw(parse_landing_lines(lines), raw.path)
 

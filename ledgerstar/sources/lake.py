@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,8 @@ class AppendTable:
                                for p in (self.base, self.path) if p) if df is not None]
         if not parts:
             return None
+        if self.schema is not None:  # without the columns that only name folders
+            parts = [df.select(*self.schema.fieldNames()) for df in parts]
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df)
@@ -171,9 +173,10 @@ class EpochTable:
         last = None if log is None else log.agg(F.max("epoch")).first()[0]
         return 0 if last is None else last + 1
 
-    def append(self, df: DataFrame, epoch: int, partition_by: list[str] | None = None) -> bool:
+    def append(self, df: DataFrame, epoch: int, partition_by: dict[str, Column] | None = None) -> bool:
         """Append ``df`` as ``epoch`` unless that epoch is recorded; returns whether it wrote.
-        An empty ``df`` records the epoch without writing a folder."""
+        An empty ``df`` records the epoch without writing a folder. ``partition_by`` names the
+        folders' columns, which readers do not get, and what they hold."""
         if self.has_epoch(epoch):
             return False
         folder = None
@@ -181,7 +184,7 @@ class EpochTable:
             folder = f"epoch={epoch:012d}-{uuid.uuid4().hex}"
             out = df.select(*self.schema.fieldNames())
             if partition_by:
-                out = rebalance_on(out, *partition_by)
+                out = rebalance_on(out.withColumns(partition_by), *partition_by)
             writer = out.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)

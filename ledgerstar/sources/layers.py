@@ -64,9 +64,10 @@ def write_batch_files(df: DataFrame, path: str, name_col: str, order_by: list[st
 
 
 def bronze_append(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) -> bool:
-    """Append raw rows to the raw layer, partitioned by batch. Writes nothing, and returns
-    False, when there are no rows. Stored batches are never rewritten."""
+    """Append raw rows to the raw layer, partitioned by ranges of batches. Writes nothing, and
+    returns False, when there are no rows. Stored batches are never rewritten."""
     if df.isEmpty():
         return False
-    rebalance_on(df, batch_col).write.mode("append").partitionBy(batch_col).parquet(path)
+    ranged = df.withColumn("batch_range", batch_range(batch_col))
+    rebalance_on(ranged, "batch_range").write.mode("append").partitionBy("batch_range").parquet(path)
     return True

@@ -26,6 +26,7 @@ from ledgerstar.plans.star import DIMENSIONS
 from ledgerstar.schemas import BATCH_COLUMN, FACT_KEY, FACT_SCHEMA
 from ledgerstar.sources.json_lines import analyse_lines, parse_landing_lines, split_by_quality
 from ledgerstar.sources.lake import EpochTable
+from ledgerstar.sources.layers import batch_range
 from ledgerstar.sources.tables import read_if_exists, table_path
 
 LANDING_GLOB = "bank_batch_*.json"
@@ -106,14 +107,14 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def stream_to_bronze(spark: SparkSession, landing_dir: str, bronze: EpochTable, checkpoint: str,
                      quarantine: EpochTable | None = None,
                      max_files_per_trigger: int | None = None) -> None:
-    """Ingest the landing files into the raw layer (partitioned by batch); with ``quarantine``,
+    """Ingest the landing files into the raw layer (partitioned by ranges of batches); with ``quarantine``,
     bad lines also go there verbatim, both outputs written from the same read of each
     micro-batch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         analysed = analyse_lines(batch).persist()
         raw, bad = split_by_quality(batch, analysed=analysed)
-        bronze.append(raw, epoch, partition_by=[BATCH_COLUMN])
+        bronze.append(raw, epoch, partition_by={"batch_range": batch_range()})
         if quarantine is not None:
             quarantine.append(bad, epoch)
         analysed.unpersist()

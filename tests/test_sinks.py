@@ -3,6 +3,7 @@ import os
 from ledgerstar.operators.cleaning import silver_clean
 from ledgerstar.plans.star import clean_to_silver, silver_table
 from ledgerstar.schemas import BRONZE_SCHEMA
+from ledgerstar.sources.lake import AppendTable
 from ledgerstar.sources.layers import bronze_append, jsonl_batch_sink
 from tests.rows import bronze
 
@@ -25,6 +26,15 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     assert bronze_append(bronze(spark, {}), str(tmp_path / "bronze"))
 
 
+def test_small_batches_share_a_raw_folder(spark, tmp_path):
+    raw = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
+    rows = bronze(spark, *({"TransactionID": f"TX{n}", "batch_no": n} for n in (1, 2, 1500)))
+    assert bronze_append(rows, raw.path)
+    assert sorted(f for f in os.listdir(raw.path) if "=" in f) == ["batch_range=0", "batch_range=1000"]
+    assert raw.read().columns == BRONZE_SCHEMA.fieldNames()
+    assert sorted(r["batch_no"] for r in raw.read().collect()) == [1, 2, 1500]
+
+
 def test_silver_rerun_replaces_its_partitions(spark, tmp_path):
     raw = bronze(spark, {"batch_no": 1}, {"TransactionID": "TX2", "batch_no": 2})
     table = silver_table(spark, str(tmp_path / "silver"))
