@@ -298,7 +298,8 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH, gram: int = GRAM,
               .mapInArrow(open_strings(COMMON, depth, gram, buckets), wording))
     smallest = apart(common.groupBy("wording").agg(F.min("doc_id").alias("smallest")))
     common = common.join(smallest, "wording").where("doc_id > smallest").select("doc_id", "code")
-    repeated = found.where(kind == REPEATED).union(edges).union(common)
+    # Stored, so that the texts shuffled for the comparison are gone before they are shuffled again.
+    repeated = found.where(kind == REPEATED).union(stored(edges.union(common), "repeats"))
     return with_texts(repeated, "left").mapInArrow(
         cut_out(depth), "doc_id bigint, n_removed bigint, n_spans bigint, kept binary")
 

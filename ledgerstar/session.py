@@ -60,9 +60,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to a new folder under the shared checkpoint folder and read it back. Later
-    steps start from the files, so a lost executor costs only its own tasks."""
-    path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    steps start from the files, so a lost executor costs only its own tasks. The shuffle files of the
+    write go when it ends, so a job of several steps needs disk for one of them at a time."""
+    spark = df.sparkSession
+    path = new_workspace(spark, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
