@@ -51,6 +51,7 @@ from ledgerstar.sources.lake import (
     AppendTable,
     EpochTable,
     PartitionedTable,
+    Progress,
     VersionedTable,
     create_empty,
     list_names,
@@ -306,22 +307,32 @@ def incremental_star(spark: SparkSession, root: str, workspace: str | None = Non
 class BatchReplay:
     """A fact that raw batches are applied to one at a time.
 
-    A backlog is cleaned in one pass and stored by batch. Applying a batch is then one small
-    commit, an empty file named after it, so the number of commits may follow the backlog. Readers
-    take each transaction from its highest committed batch, and from the base where no batch has it.
-    As the rows of every batch are kept, faulty batches can be withdrawn again.
+    A backlog is cleaned in one pass and stored with a list of its batches. Applying a batch is then
+    one rename of the run's progress file, which names the last batch applied, so a backlog may have
+    very many batches. Readers take each transaction from its highest committed batch, and from the
+    base where no batch has it. As the rows of every batch are kept, faulty batches can be withdrawn
+    again.
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame):
         self.spark, self.path, self.base = spark, path.rstrip("/"), base
+        self.progress: dict[str, Progress] = {}
 
     def committed(self) -> DataFrame:
         """The applied batches: batch_no and the run that stored its rows."""
-        names = [n.split("@") for n in list_names(self.spark, f"{self.path}/commits")]
-        return self.spark.createDataFrame([(int(b), run) for b, run in names], "batch_no bigint, run string")
+        runs = [n.split("@") for n in list_names(self.spark, f"{self.path}/progress")]
+        schema = "batch_no bigint, run string"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        last = self.spark.createDataFrame([(run, int(batch)) for run, batch in runs], "run string, last bigint")
+        listed = self.spark.read.schema(schema).parquet(f"{self.path}/batches")
+        return listed.join(F.broadcast(last), "run").where(F.col(BATCH_COLUMN) <= F.col("last")).select(BATCH_COLUMN, "run")
 
     def commit(self, batch: int, run: str) -> None:
-        create_empty(self.spark, f"{self.path}/commits/{batch:012d}@{run}")
+        """Apply the next batch of a run; batches come in ascending order."""
+        if run not in self.progress:
+            self.progress[run] = Progress(self.spark, f"{self.path}/progress", run)
+        self.progress[run].move(batch)
 
     def withdrawn(self) -> DataFrame:
         """The batches that were withdrawn: batch_no."""
@@ -353,16 +364,19 @@ class BatchReplay:
         without undoing newer rows; a withdrawn one is not."""
         done = self.committed().select(BATCH_COLUMN).union(self.withdrawn())
         pending = bronze.join(done, BATCH_COLUMN, "left_anti")
-        batches = sorted(r[0] for r in pending.select(BATCH_COLUMN).distinct().collect())
-        if not batches:
+        batches = cut_lineage(pending.select(BATCH_COLUMN).distinct())
+        if batches.isEmpty():
             return 0
         run = uuid.uuid4().hex
+        batches.write.parquet(f"{self.path}/batches/run={run}")
         rows = pending.where(F.col(FACT_KEY).isNotNull()).withColumn("_batch", F.col(BATCH_COLUMN))
         changes = dimensions.fact_transactions(silver_clean(rows, [FACT_KEY, "_batch"]), (BATCH_COLUMN,))
         changes.write.parquet(f"{self.path}/changes/run={run}")
-        for batch in batches:
-            self.commit(batch, run)
-        return len(batches)
+        applied = 0
+        for row in batches.orderBy(BATCH_COLUMN).toLocalIterator():
+            self.commit(row[0], run)
+            applied += 1
+        return applied
 
     def read(self) -> DataFrame:
         """The fact with all committed batches applied that were not withdrawn."""

@@ -228,6 +228,23 @@ def create_empty(spark: SparkSession, path: str) -> None:
     fs.create(hadoop_path, False).close()
 
 
+class Progress:
+    """How far a run has come, told by the name ``<run>@<step>`` of one empty file in ``folder``. A step
+    forward renames the file, which is atomic and leaves one file however many steps there are."""
+
+    def __init__(self, spark: SparkSession, folder: str, run: str):
+        self.fs, self.folder = _file_system(spark, folder)
+        self.new_path, self.run, self.at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, run, None
+
+    def move(self, step: int) -> None:
+        path = self.new_path(self.folder, f"{self.run}@{step}")
+        if self.at is None:
+            self.fs.create(path, False).close()
+        elif not self.fs.rename(self.at, path):
+            raise OSError(f"cannot record step {step} in {self.folder}")
+        self.at = path
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files in ``path``, none when it is missing."""
     fs, hadoop_path = _file_system(spark, path)
