@@ -27,7 +27,7 @@ from ledgerstar.schemas import (
     LANDING_JSON_SCHEMA,
     TABLE_SCHEMAS,
 )
-from ledgerstar.session import new_workspace
+from ledgerstar.session import new_workspace, stored
 from ledgerstar.sources.csv_extract import extract_text_fields, header_fields
 from ledgerstar.sources.json_lines import line_errors, parse_landing_lines, rejected_lines
 from ledgerstar.sources.lake import VersionedTable
@@ -92,6 +92,8 @@ def land_extract(lines: DataFrame, landing: VersionedTable, ingested_at: str = R
     all outputs at once; readers see the old ones or the new ones."""
     records = cast_measures_of(extract_text_fields(lines)).replace(float("nan"), None, DOUBLE_MEASURES)
     records = records.withColumnRenamed("file_name", "_file").withColumnRenamed("line_no", "_line")
+    # Stored first: numbering samples the records, then sorts them, and would parse every line twice.
+    records = stored(records, "extract-records")
     batched = stamp_lineage_of(assign_batches_of(records, ["_file", "_line"]), ingested_at)
     named = batched.select(batch_file_name(BATCH_COLUMN).alias("file_name"), "_file", "_line",
                            *[F.col(column).alias(key) for key, column, _ in LANDING_FIELDS])

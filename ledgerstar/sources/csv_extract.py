@@ -60,7 +60,8 @@ def extract_text_fields(lines: DataFrame, columns: list[str] = SOURCE_COLUMNS) -
         "file_name",
         F.transform("_hdr", lambda h: h["name"]).alias("_names"),
     )
-    fields = split_fields(data).join(names, "file_name", "left")
+    # One short row per file. A shuffle would give each file's lines, however many, to one task.
+    fields = split_fields(data).join(F.broadcast(names), "file_name", "left")
     out = []
     for col in columns:
         header_name = next((k for k, v in HEADER_ALIASES.items() if v == col), col)

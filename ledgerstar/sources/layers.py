@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from ledgerstar.schemas import BATCH_COLUMN
 
 RANGE = 1000  # batch numbers that share a partition
+# Tasks move their own outputs into place. Otherwise one process moves all of them at the end, which
+# takes long for many small ones. For folders that nobody reads before the write has ended.
+MOVED_BY_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def batch_range(batch_col: str = BATCH_COLUMN) -> Column:
@@ -51,12 +54,14 @@ def jsonl_batch_sink(df: DataFrame, path: str, batch_col: str = BATCH_COLUMN) ->
 
 def write_batch_files(df: DataFrame, path: str, name_col: str, order_by: list[str]) -> None:
     """Write each batch as one JSON Lines output ``path/name_col=<name>`` whose lines follow
-    ``order_by``, which is not written. NULL fields are kept as explicit nulls."""
+    ``order_by``, which is not written. NULL fields are kept as explicit nulls. Readers must not see
+    ``path`` before the write has ended."""
     (
         df.repartition(name_col)
         .sortWithinPartitions(name_col, *order_by)
         .drop(*order_by)
         .write.mode("errorifexists")
+        .options(**MOVED_BY_TASKS)
         .option("ignoreNullFields", False)
         .partitionBy(name_col)
         .json(path)

@@ -3,6 +3,8 @@ import io
 import json
 import math
 
+from pyspark.sql import functions as F
+
 from ledgerstar.plans import intake
 from ledgerstar.sources.csv_extract import csv_scan, extract_text_fields, trim_headers
 from ledgerstar.sources.json_lines import json_scan_typed, line_errors, parse_landing_lines, rejected_lines
@@ -178,3 +180,14 @@ def test_extract_becomes_landing_files(spark, data_dir, tmp_path):
         intake.extract_to_landing(spark, f"{data_dir}/{folder}", str(workspace))
         assert got.count() == len(want) == intake.landed_records(
             intake.VersionedTable(spark, str(workspace / "landing"))).count()
+
+
+def test_a_long_extract_is_read_by_several_tasks(spark):
+    """All lines stand in one file, so dealing them out by file would leave the work to one task."""
+    lines = spark.range(1, 1001, 1, 4).selectExpr(
+        "'a.csv' as file_name", "int(id) as line_no",
+        "if(id = 1, 'TransactionID, Channel', concat('T', id, ',ATM')) as line")
+    fields = extract_text_fields(lines, ["TransactionID", "Channel"])
+    tasks = fields.select(F.spark_partition_id().alias("task"), "TransactionID", "Channel").collect()
+    assert len({r["task"] for r in tasks}) == 4
+    assert {(r["TransactionID"], r["Channel"]) for r in tasks} == {(f"T{i}", "ATM") for i in range(2, 1001)}
