@@ -18,9 +18,8 @@ from ledgerstar.schemas import BATCH_COLUMN, LANDING_FIELDS, LANDING_JSON_SCHEMA
 
 NUMBER_TYPES = ("BIGINT", "DOUBLE")
 
-
-def _path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
+# An object's schema fields as they stand in the line, whatever their JSON types.
+FIELD_VALUES = "struct<" + ", ".join(f"`{key}`: variant" for key, _, _ in LANDING_FIELDS) + ">"
 
 
 def _json_type(value: Column) -> Column:
@@ -59,15 +58,11 @@ def analyse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     closed = F.when(line.contains("]"), F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull())
     one = (F.variant_get("_array", "$[1]", "variant").isNull() & line.rlike(r"\}\s*$")
            & F.coalesce(closed, ~line.contains("]")))
-    parsed = parsed.withColumn("_v", F.when(one, F.variant_get("_array", "$[0]", "variant"))).drop("_array")
-    parsed = parsed.withColumn(
-        "_object", F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-
-    fields = {}
-    for i, (key, _, _) in enumerate(LANDING_FIELDS):
-        fields[f"_x{i}"] = F.when(F.col("_object"), F.variant_get(F.col("_v"), _path(key),
-                                                                  "variant"))
-    extracted = parsed.withColumns(fields)
+    # One value that ends with a brace is an object. Its fields are taken in one pass.
+    parsed = parsed.withColumn("_v", F.when(one, F.try_variant_get("_array", "$[0]", FIELD_VALUES))).drop("_array")
+    parsed = parsed.withColumn("_object", F.col("_v").isNotNull())
+
+    extracted = parsed.withColumns({f"_x{i}": F.col("_v")[key] for i, (key, _, _) in enumerate(LANDING_FIELDS)})
     types = {f"_t{i}": _json_type(F.col(f"_x{i}")) for i in range(len(LANDING_FIELDS))}
     extracted = extracted.withColumns(types)
 
