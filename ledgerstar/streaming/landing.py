@@ -2,7 +2,8 @@
 
 Each landing file (``bank_batch_NNNN.json``) is read whole, then split into its lines, so every
 line keeps its 1-based line number and is delivered verbatim (a trailing carriage return
-included). Landing files are batch-sized, so reading one file per row is bounded.
+included). Landing files are batch-sized, so reading one file per row is bounded. A batch that Spark
+wrote is a folder of that name, or ``column=name``, with one part file; it is read like a file.
 
 Progress lives in the query's checkpoint: a restart reads no file twice and skips none. The
 foreachBatch sinks below are idempotent per micro-batch id, so a micro-batch replayed after a
@@ -29,7 +30,10 @@ from ledgerstar.sources.lake import EpochTable
 from ledgerstar.sources.layers import batch_range
 from ledgerstar.sources.tables import read_if_exists, table_path
 
-LANDING_GLOB = "bank_batch_*.json"
+LANDING_GLOB = "{bank_batch_*.json,part-*}"
+LANDING_NAME = r"[/=](bank_batch_[^/]*\.json)(/part-[^/]*)?$"
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -85,9 +89,9 @@ def landing_lines_stream(spark: SparkSession, landing_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        F.regexp_extract(F.col("_metadata.file_path"), LANDING_NAME, 1).alias("file_name"),
         F.col("value"),
-    )
+    ).where(F.col("file_name") != "")
     parts = F.split(F.col("value"), "\n", -1)
     lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(
         parts)
@@ -95,11 +99,17 @@ def landing_lines_stream(spark: SparkSession, landing_dir: str,
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _run(spark: SparkSession, landing_dir: str, max_files: int | None, handler, checkpoint: str) -> None:
+    before = spark.conf.get(LISTING_TASKS)
+    # Spark would list the many small files with a task for each.
+    spark.conf.set(LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        query = (landing_lines_stream(spark, landing_dir, max_files).writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
     if query.exception() is not None:
         raise query.exception()
 
@@ -119,7 +129,7 @@ def stream_to_bronze(spark: SparkSession, landing_dir: str, bronze: EpochTable,
             quarantine.append(bad, epoch)
         analysed.unpersist()
 
-    _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
+    _run(spark, landing_dir, max_files_per_trigger, handle, checkpoint)
 
 
 def _latest_changes(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -146,7 +156,7 @@ def stream_daily_totals(spark: SparkSession, landing_dir: str, latest: Delivered
         silver.unpersist()
         raw.unpersist()
 
-    _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
+    _run(spark, landing_dir, max_files_per_trigger, handle, checkpoint)
 
 
 def daily_totals_of(latest: DataFrame) -> DataFrame:
@@ -173,4 +183,4 @@ def stream_incremental_star(spark: SparkSession, landing_dir: str, star: Streame
         silver.unpersist()
         raw.unpersist()
 
-    _run(landing_lines_stream(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
+    _run(spark, landing_dir, max_files_per_trigger, handle, checkpoint)

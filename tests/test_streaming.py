@@ -74,3 +74,20 @@ def test_highest_batch_wins_whatever_arrives_first(spark, tmp_path, landing):
     assert rows == [("N1", 9.0), ("N2", 9.0), ("N3", 9.0), ("T1", 2.0)]
     assert star.dimension("dim_customer").read().count() == 1
     assert star.fact().deliveries.read().count() == 6  # each micro-batch wrote what it received
+
+
+def test_stream_reads_batches_that_spark_wrote(spark, tmp_path, landing):
+    folder, arrive = landing
+    arrive(1, record("T1", 1.0, "1/2/2024 10:00"))
+    rows = [(f"bank_batch_{i:04d}.json", line) for i in (2, 3) for line in (record(f"T{i}", 1.0, "1/2/2024 10:00"), "{broken")]
+    lines = spark.createDataFrame(rows, "file_name string, line string").coalesce(1)
+    lines.write.partitionBy("file_name").text(f"{folder}/outputs")
+    lines.select("line").write.text(f"{folder}/other")  # no batch by its name
+    bronze = EpochTable(spark, f"{tmp_path}/bronze", BRONZE_SCHEMA)
+    quarantine = EpochTable(spark, f"{tmp_path}/quarantine", QUARANTINE_SCHEMA)
+    for _ in range(2):
+        stream_to_bronze(spark, folder, bronze, f"{tmp_path}/checkpoint", quarantine)
+    assert sorted((r["batch_no"], r["TransactionID"] or "") for r in bronze.read().collect()) == [
+        (1, "T1"), (2, ""), (2, "T2"), (3, ""), (3, "T3")]
+    assert sorted((r["file_name"], r["line_no"]) for r in quarantine.read().collect()) == [
+        ("bank_batch_0002.json", 2), ("bank_batch_0003.json", 2)]
